@@ -134,7 +134,7 @@ def load_lake(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     rows = warehouse.to_warehouse_rows(reader.parquet(lake), load_date)
-    query = sinks.start_table_sink(rows, table, checkpoint, trigger)
+    query = sinks.start_table_sink(rows, table, checkpoint, trigger, partition_by=[schemas.INGEST_DATE])
     sinks.run_until_caught_up(query, trigger)
 
 
