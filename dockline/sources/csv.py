@@ -112,11 +112,12 @@ def write_headed_csv(frame: DataFrame, folder: str, single_file: bool = False, p
                      replace: str = "overwrite") -> None:
     """Write ``frame`` as headed CSV, replacing what ``folder`` held.
 
-    ``single_file`` funnels all rows into one task to produce one file; leave it
-    off for large outputs.  With ``partition_by``, only the partitions written
-    are replaced.
+    ``single_file`` funnels the finished rows into one task to produce one
+    file.  It shuffles into that task instead of coalescing, so the work that
+    produces the rows still runs in parallel.  With ``partition_by``, only the
+    partitions written are replaced.
     """
-    out = frame.coalesce(1) if single_file else frame
+    out = frame.repartition(1) if single_file else frame
     writer = out.write.mode(replace).options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

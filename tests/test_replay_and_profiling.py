@@ -210,3 +210,34 @@ def test_scan_prunes_columns_and_pushes_filters(spark, odd_tables):
 def test_class_never_null(spark):
     frame = spark.createDataFrame([(None, None)], "e float, l float")
     assert frame.select(tracks.energy_class(F.col("e"), F.col("l"))).first()[0] == tracks.CLASSICAL
+
+
+def test_hot_user_partition_is_split_at_run_time(spark):
+    # One user places a third of the orders; thresholds are lowered so this
+    # small input counts as skewed, as a real hot key would at scale.
+    orders = spark.range(60_000).select(
+        F.col("id").alias("transaction_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 5000).alias("users_id"),
+    )
+    users = spark.range(5000).select(F.col("id").alias("uid"), F.concat(F.lit("user_"), F.col("id")).alias("login"))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = joins.shuffle_join(orders, users, "users_id", "uid")
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
