@@ -89,6 +89,16 @@ FROM ({feed.FLATTEN_SNAPSHOTS_SQL})
 GROUP BY stationcode, name
 """
 
+STATION_LATEST_STATUS_SQL = f"""
+SELECT stationcode, {", ".join(f'"{c}"' for c in models.STATUS_COLUMNS)}
+FROM station_readings
+WHERE stationcode IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY stationcode
+  ORDER BY {", ".join(f'"{c}" DESC NULLS LAST' for c in models.STATUS_COLUMNS)}
+) = 1
+"""
+
 
 def today() -> dt.date:
     """The load day of a run started now, in UTC."""
@@ -224,6 +234,11 @@ def staging_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(view)
 
 
+def station_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent reading of every station in the lake."""
+    return models.latest_status(tables.read_table(spark, tables_dir, READINGS))
+
+
 def publish_models(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Publish staging as a view over the warehouse table, replace the mart; return it ordered."""
     models.publish_staging_view(spark, wh.readings, wh.staging)

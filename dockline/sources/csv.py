@@ -92,6 +92,28 @@ def csv_file_stream(
     return stream.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in schema.names])
 
 
+def sql_over_files(
+    spark: SparkSession,
+    folder: str,
+    view: str,
+    schema: T.StructType,
+    glob: str = CSV_GLOB,
+) -> DataFrame:
+    """Register ``view`` in SQL directly over the CSV files of a folder; return ``SELECT *``.
+
+    The view declares its columns (by position), so lines with fewer or more
+    fields than the first line still map the same way.
+    """
+    options = {**READ_OPTIONS, "header": "false", "pathGlobFilter": glob, "path": folder}
+    rendered = ", ".join(f"{k} '{_sql_quote(v)}'" for k, v in options.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl_of(schema)}) USING csv OPTIONS ({rendered})")
+    return spark.sql(f"SELECT * FROM {view}")
+
+
+def _sql_quote(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def csv_lines(lines: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     """Lines of ``*.csv`` files only, with the line terminator's ``\\r`` removed and empty lines dropped."""
     text = F.regexp_replace(F.col("line"), "\r$", "")

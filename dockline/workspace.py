@@ -19,26 +19,46 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return str(master).startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state, read from the session.
 
     Falls back to a new local folder only for ``local`` masters, and registers
     it so that ``DataFrame.checkpoint()`` uses the same place.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = _context(spark)
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="dockline-")
-    sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else root
+    try:
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    except Exception:
+        if sc is None:
+            raise
+    if sc is not None:
+        sc.setCheckpointDir(root)
+        return (sc.getCheckpointDir() or root).rstrip("/")
+    return root
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

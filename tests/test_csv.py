@@ -203,3 +203,27 @@ def test_folder_ingest_by_groups(spark, scratch_dir, files_per_batch):
     # A restart with the same checkpoint finds nothing new and changes nothing.
     again = charts.ingest_chart_folder(spark, source, out, ck, files_per_batch)
     assert again.count() == got.count()
+
+
+def _write_case_files(folder):
+    os.makedirs(folder, exist_ok=True)
+    for name in {c[0] for c in CASES}:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
+            for file_name, _, line in sorted(c for c in CASES if c[0] == name):
+                handle.write(line + "\n")
+
+
+def test_sql_directly_over_files(spark, scratch_dir):
+    _write_case_files(scratch_dir)
+    got = csv.sql_over_files(spark, scratch_dir, "chart_text_files", schemas.CHART_TEXT)
+    assert got.columns == [f"_c{i}" for i in range(28)]
+    assert bag(got.collect()) == bag(python_scan(CASES, schemas.CHART_TEXT))
+
+
+def test_ddl_with_nested_types():
+    parsed = schemas.struct_from_ddl(
+        "Id INT, First STRING, Hits INT, Campaigns ARRAY<STRING>, geo MAP<STRING, DOUBLE>"
+    )
+    assert parsed.names == ["Id", "First", "Hits", "Campaigns", "geo"]
+    assert parsed["Campaigns"].dataType == T.ArrayType(T.StringType())
+    assert parsed["geo"].dataType == T.MapType(T.StringType(), T.DoubleType())
