@@ -57,6 +57,20 @@ def strip_brackets(text: Column) -> Column:
     return text.substr(F.lit(2), F.length(text) - F.lit(2))
 
 
+def record_json(record: Column) -> Column:
+    """One station record as compact JSON text, nulls written out."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def encode_envelope_text(total_count: Column, records: Column) -> Column:
+    """UTF-8 bytes of ``{"total_count": n, "results": [...]}`` from records already in JSON."""
+    count_text = F.coalesce(total_count.cast("string"), F.lit("null"))
+    text = F.concat(
+        F.lit('{"total_count":'), count_text, F.lit(',"results":['), F.array_join(records, ","), F.lit("]}")
+    )
+    return F.encode(text, "UTF-8")
+
+
 def encode_envelope(total_count: Column, results: Column) -> Column:
     """UTF-8 JSON bytes of an envelope, writing nulls instead of omitting them."""
     return F.encode(
