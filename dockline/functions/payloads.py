@@ -25,7 +25,8 @@ FALSY_PAYLOAD_PATTERN = (
 
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
+    column = F.col(value) if isinstance(value, str) else value
+    return F.make_valid_utf8(column.cast("string"))
 
 
 def is_nonempty_payload(value: Column | str = "value") -> Column:

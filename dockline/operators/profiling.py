@@ -51,10 +51,6 @@ def profiled_columns(frame: DataFrame) -> list[tuple[str, bool]]:
     return out
 
 
-def _is_nan(value: Column) -> Column:
-    return F.isnan(value)
-
-
 def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool) -> tuple[list[Column], Column]:
     """Aggregate expressions for one column, and the struct that reads them back."""
     c = F.col(f"`{name}`")
@@ -91,10 +87,10 @@ def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool) -> tu
             # The sketch orders NaN wrongly, so NaN enters it as +infinity, which
             # sorts last like NaN does, and is turned back afterwards.
             as_double = c.cast("double")
-            ranked = F.when(_is_nan(as_double), F.lit(float("inf"))).otherwise(as_double)
+            ranked = F.when(F.isnan(as_double), F.lit(float("inf"))).otherwise(as_double)
             aggs += [
                 F.percentile_approx(ranked, list(QUARTILES), QUANTILE_ACCURACY).alias(f"{key}_q"),
-                F.count(F.when(_is_nan(as_double), 1)).alias(f"{key}_nan"),
+                F.count(F.when(F.isnan(as_double), 1)).alias(f"{key}_nan"),
             ]
             for i, label in enumerate(("p25", "p50", "p75")):
                 value = F.col(f"{key}_q")[i]

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_relation(spark: SparkSession, name_or_sql: str) -> DataFrame:
     """A named relation (table, view, memory table), or the result of a SQL query."""
     text = name_or_sql.strip()
-    if " " in text or text.lower().startswith("select"):
+    if text.split(None, 1)[0].lower() in ("select", "with"):
         return spark.sql(text)
     return spark.table(text)
 

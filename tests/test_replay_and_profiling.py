@@ -69,10 +69,7 @@ def test_summary_quartiles_within_rank_bounds(spark, odd_tables):
     describe = {r.column_name: r for r in profiling.describe_columns(entries).collect()}
     for name, numeric in profiling.profiled_columns(entries):
         row = summary[name]
-        assert tuple(row)[:8] == pytest.approx(tuple(describe[name]), nan_ok=True) or all(
-            (a == b) or (a is None and b is None) or (isinstance(a, float) and math.isnan(a) and math.isnan(b))
-            for a, b in zip(tuple(row)[:8], tuple(describe[name]))
-        )
+        assert bag([tuple(row)[:8]]) == bag([tuple(describe[name])])
         if not numeric:
             assert row.p25 is None and row.p50 is None and row.p75 is None
             continue
