@@ -207,14 +207,17 @@ def chart_sample_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS
     return csv.read_headed_csv(spark, f"{work}/sample", schemas.CHART_ENTRY)
 
 
-def export_single_csv(spark: SparkSession, frame: DataFrame, staging: str, destination: str) -> None:
+def export_single_csv(
+    spark: SparkSession, frame: DataFrame, schema: T.StructType, staging: str, destination: str
+) -> None:
     """Write ``frame`` as one headed CSV file, then copy it to ``destination``.
 
-    The copy is a Spark text job, so it works between any two file systems
-    Spark can reach.
+    The copy is a Spark job that reads the staged file with its header and
+    writes it again as one headed CSV, so it works between any two file
+    systems Spark can reach and never streams the file through the driver.
     """
     csv.write_headed_csv(frame, staging, single_file=True)
-    spark.read.text(f"{staging}/part-*").coalesce(1).write.mode("overwrite").text(destination)
+    csv.write_headed_csv(csv.read_headed_csv(spark, staging, schema), destination, single_file=True)
 
 
 def chart_feature_export(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -223,7 +226,7 @@ def chart_feature_export(spark: SparkSession, tables_dir: str, work_dir: str | N
     scanned = csv.parse_csv_lines(_lines(spark, tables_dir), schemas.CHART_ENTRY)
     filled = features.fill_missing(features.chart_features(scanned))
     export = f"{work}/exports/chart_features"
-    export_single_csv(spark, filled, f"{work}/export_staging", export)
+    export_single_csv(spark, filled, FEATURE_SCHEMA, f"{work}/export_staging", export)
     return csv.read_headed_csv(spark, export, FEATURE_SCHEMA)
 
 

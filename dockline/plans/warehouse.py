@@ -188,6 +188,31 @@ def load_announced_files(
     pending.select("lake_file", F.lit(load_date).cast("date").alias("ingest_date")).write.insertInto(wh.ledger)
 
 
+def start_notification_loader(
+    wh: Warehouse,
+    notices: DataFrame,
+    lake_rows: DataFrame,
+    checkpoint: str,
+    staging_root: str,
+    load_date: dt.date | None = None,
+    trigger: dict | None = None,
+):
+    """Load announced lake files as notifications stream in; returns the running query.
+
+    Each micro-batch of notifications goes through ``load_announced_files``,
+    so a file announced in several batches is still loaded once.  Without a
+    fixed ``load_date``, each batch uses the day it runs.
+    """
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        load_announced_files(
+            batch.sparkSession, wh, batch, lake_rows, load_date or today(), f"{staging_root}/batch-{batch_id}"
+        )
+
+    writer = notices.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or sinks.LIVE_TRIGGER)).start()
+
+
 def notification_load(
     spark: SparkSession,
     tables_dir: str,

@@ -166,7 +166,7 @@ def test_feature_export_round_trip(spark, odd_tables, scratch_dir):
     got = charts.chart_feature_export(spark, odd_tables, work_dir=scratch_dir)
     assert got.columns == charts.FEATURE_SCHEMA.names
     exported = [f for f in os.listdir(os.path.join(scratch_dir, "exports", "chart_features")) if f.startswith("part-")]
-    assert len(exported) == 1
+    assert len(exported) == 1 and exported[0].endswith(".csv")
     with open(os.path.join(scratch_dir, "exports", "chart_features", exported[0]), encoding="utf-8") as handle:
         assert handle.readline().rstrip("\n") == ",".join(charts.FEATURE_SCHEMA.names)
     scanned = [tuple(r) for r in charts.chart_csv_scan(spark, odd_tables).collect()]

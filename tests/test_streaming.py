@@ -177,3 +177,27 @@ def test_console_preview_reports_batches(spark, small_tables):
     progress = feed.stream_console_preview(spark, small_tables, rows=2)
     views = {r.view for r in progress.collect()}
     assert views == {"raw", "parsed", "flattened"}
+
+
+def test_streamed_notifications_load_each_file_once(spark, scratch_dir):
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "message_id string, publish_time timestamp, event_type string, data string"
+    incoming = os.path.join(scratch_dir, "notices")
+    # Two deliveries of notifications, made up for the test; f1 is announced in both.
+    spark.createDataFrame([("1", t, "OBJECT_FINALIZE", _notice("bikes/f1.parquet")),
+                           ("2", t, "OBJECT_FINALIZE", "not-base64!!")], schema).coalesce(1).write.parquet(incoming)
+    spark.createDataFrame([("3", t, "OBJECT_FINALIZE", _notice("bikes/f1.parquet")),
+                           ("4", t, "OBJECT_FINALIZE", _notice("bikes/f2.parquet"))], schema).coalesce(1).write.mode(
+        "append").parquet(incoming)
+    base = [None] * 16 + [t]
+    lake_rows = spark.createDataFrame(
+        [tuple(base) + ("f1.parquet",), tuple(base) + ("f2.parquet",), tuple(base) + ("f2.parquet",)],
+        ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.READING.fields) + ", lake_file string",
+    )
+    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(incoming)
+    query = warehouse.start_notification_loader(wh, stream, lake_rows, scratch_dir + "/ck", scratch_dir + "/stage",
+                                                load_date=DAY1, trigger=sinks.BACKFILL_TRIGGER)
+    sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+    assert spark.table(wh.readings).count() == 3
+    assert [r.ingest_date for r in spark.table(wh.readings).select("ingest_date").distinct().collect()] == [DAY1]
