@@ -51,7 +51,22 @@ def profiled_columns(frame: DataFrame) -> list[tuple[str, bool]]:
     return out
 
 
-def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool) -> tuple[list[Column], Column]:
+def _quartile_aggregate(name: str, exact: bool) -> Column:
+    """The three quartiles of column ``name`` as one array, NaN ranked last.
+
+    The sketch orders NaN wrongly, so NaN enters it as +infinity, which sorts
+    last like NaN does; the caller turns it back.
+    """
+    value = f"CASE WHEN isnan(CAST(`{name}` AS DOUBLE)) THEN double('inf') ELSE CAST(`{name}` AS DOUBLE) END"
+    if exact:
+        # Discrete percentiles: the value at rank ceil(q * n).  Exact, but each
+        # task holds a count per distinct value, so keep it for bounded domains.
+        parts = ", ".join(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {value})" for q in QUARTILES)
+        return F.expr(f"array({parts})")
+    return F.percentile_approx(F.expr(value), list(QUARTILES), QUANTILE_ACCURACY)
+
+
+def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool, exact: bool = False) -> tuple[list[Column], Column]:
     """Aggregate expressions for one column, and the struct that reads them back."""
     c = F.col(f"`{name}`")
     key = f"stat{position}"
@@ -84,12 +99,9 @@ def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool) -> tu
         ]
     if quartiles:
         if numeric:
-            # The sketch orders NaN wrongly, so NaN enters it as +infinity, which
-            # sorts last like NaN does, and is turned back afterwards.
             as_double = c.cast("double")
-            ranked = F.when(F.isnan(as_double), F.lit(float("inf"))).otherwise(as_double)
             aggs += [
-                F.percentile_approx(ranked, list(QUARTILES), QUANTILE_ACCURACY).alias(f"{key}_q"),
+                _quartile_aggregate(name, exact).alias(f"{key}_q"),
                 F.count(F.when(F.isnan(as_double), 1)).alias(f"{key}_nan"),
             ]
             for i, label in enumerate(("p25", "p50", "p75")):
@@ -105,7 +117,7 @@ def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool) -> tu
     return aggs, row
 
 
-def describe_columns(frame: DataFrame, quartiles: bool = False) -> DataFrame:
+def describe_columns(frame: DataFrame, quartiles: bool = False, exact: bool = False) -> DataFrame:
     """One typed row per numeric or text column: count, mean, sample stddev, min, max.
 
     ``count`` counts non-null values, NaN included; mean and stddev are NaN if
@@ -114,15 +126,19 @@ def describe_columns(frame: DataFrame, quartiles: bool = False) -> DataFrame:
     """
     aggs, rows = [], []
     for position, (name, numeric) in enumerate(profiled_columns(frame)):
-        column_aggs, row = _stat_struct(position, name, numeric, quartiles)
+        column_aggs, row = _stat_struct(position, name, numeric, quartiles, exact)
         aggs += column_aggs
         rows.append(row)
     return frame.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def summary_columns(frame: DataFrame) -> DataFrame:
-    """``describe_columns`` plus approximate quartiles of each numeric column."""
-    return describe_columns(frame, quartiles=True)
+def summary_columns(frame: DataFrame, exact: bool = False) -> DataFrame:
+    """``describe_columns`` plus quartiles of each numeric column.
+
+    Quartiles come from a mergeable sketch (rank error 1 / QUANTILE_ACCURACY of
+    the count) unless ``exact`` asks for discrete percentiles.
+    """
+    return describe_columns(frame, quartiles=True, exact=exact)
 
 
 def frequent_items(frame: DataFrame, column: str, support: float = 0.01, exact: bool = False) -> DataFrame:

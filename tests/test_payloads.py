@@ -74,7 +74,7 @@ def _text(value):
 
 
 def expected_readings(texts):
-    """The contract's flattening rules, in plain Python."""
+    """The flattening rules, stated in plain Python."""
     out = []
     for text in texts:
         try:

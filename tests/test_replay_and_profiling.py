@@ -238,3 +238,26 @@ def test_hot_user_partition_is_split_at_run_time(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_exact_quartiles_are_discrete_ranks(spark, odd_tables):
+    entries = tables.read_table(spark, odd_tables, "chart_entries")
+    exact = {r.column_name: r for r in profiling.summary_columns(entries, exact=True).collect()}
+    for name, numeric in profiling.profiled_columns(entries):
+        if not numeric:
+            continue
+        values = sorted((float(r[0]) for r in entries.select(name).where(F.col(name).isNotNull()).collect()),
+                        key=lambda v: (math.isnan(v), v))
+        for q, got in zip((0.25, 0.5, 0.75), (exact[name].p25, exact[name].p50, exact[name].p75)):
+            want = values[math.ceil(q * len(values)) - 1]
+            assert (math.isnan(want) and math.isnan(got)) or want == got, (name, q, got, want)
+
+
+def test_settings_scale_with_input():
+    from dockline import session
+
+    small = session.settings_for(10 * 1024 ** 2, 8)
+    huge = session.settings_for(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(huge["spark.sql.shuffle.partitions"]) == session.MAX_SHUFFLE_PARTITIONS
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
