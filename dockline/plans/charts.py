@@ -191,11 +191,9 @@ def chart_sql_on_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``SELECT *`` over the chart files with SQL, every field read as text."""
     view = f"chart_lines_{workspace.run_token()}"
     _lines(spark, tables_dir).createOrReplaceTempView(view)
-    options = ", ".join(f"'{k}', '{v}'" for k, v in csv.READ_OPTIONS.items()).replace("'\"'", "'\\\"'")
-    return spark.sql(
-        f"SELECT parsed.* FROM (SELECT from_csv(line, '{csv.ddl_of(schemas.CHART_TEXT)}', map({options})) AS parsed "
-        f"FROM {view})"
-    )
+    schema = csv.sql_literal(csv.ddl_of(schemas.CHART_TEXT))
+    options = csv.sql_options_map(csv.READ_OPTIONS)
+    return spark.sql(f"SELECT parsed.* FROM (SELECT from_csv(line, {schema}, {options}) AS parsed FROM {view})")
 
 
 def chart_sample_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS, work_dir: str | None = None) -> DataFrame:

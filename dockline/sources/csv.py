@@ -105,13 +105,19 @@ def sql_over_files(
     fields than the first line still map the same way.
     """
     options = {**READ_OPTIONS, "header": "false", "pathGlobFilter": glob, "path": folder}
-    rendered = ", ".join(f"{k} '{_sql_quote(v)}'" for k, v in options.items())
+    rendered = ", ".join(f"{k} {sql_literal(v)}" for k, v in options.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl_of(schema)}) USING csv OPTIONS ({rendered})")
     return spark.sql(f"SELECT * FROM {view}")
 
 
-def _sql_quote(value: str) -> str:
-    return value.replace("\\", "\\\\").replace("'", "\\'")
+def sql_literal(value: str) -> str:
+    """``value`` as a single-quoted SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_options_map(options: dict[str, str]) -> str:
+    """SQL ``map(...)`` text of reader options, for functions such as ``from_csv``."""
+    return "map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in options.items()) + ")"
 
 
 def csv_lines(lines: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
