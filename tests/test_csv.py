@@ -12,6 +12,7 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,3 +228,32 @@ def test_ddl_with_nested_types():
     assert parsed.names == ["Id", "First", "Hits", "Campaigns", "geo"]
     assert parsed["Campaigns"].dataType == T.ArrayType(T.StringType())
     assert parsed["geo"].dataType == T.MapType(T.StringType(), T.DoubleType())
+
+
+def _python_features(row):
+    """Index, lower title, class and weight, then zeros for missing numbers, in plain Python."""
+    values = dict(zip(schemas.CHART_COLUMNS, row))
+    energy, loudness = values["af_energy"], values["af_loudness"]
+
+    def above(v):
+        return v is not None and (math.isnan(v) or v > 0.5)
+
+    klass = "High Energy" if above(energy) else "Loud" if above(loudness) else "Classical"
+    weight = None if energy is None or loudness is None else float(np.float32(loudness) + np.float32(energy))
+    out = []
+    for field in schemas.CHART_ENTRY.fields:
+        v = values[field.name]
+        if field.name == "title" and v is not None:
+            v = v.lower()
+        if isinstance(field.dataType, (T.IntegerType, T.FloatType)) and (v is None or (isinstance(v, float) and math.isnan(v))):
+            v = 0
+        out.append(v)
+    out.append(klass)
+    out.append(0.0 if weight is None or math.isnan(weight) else weight)
+    return tuple(None if v == "" else v for v in out)
+
+
+def test_feature_export_matches_python(spark, odd_tables, scratch_dir):
+    raw = [tuple(r) for r in tables.read_table(spark, odd_tables, "chart_files").collect()]
+    got = charts.chart_feature_export(spark, odd_tables, work_dir=scratch_dir)
+    assert comparable(got.collect()) == comparable([_python_features(r) for r in python_scan(raw)])

@@ -201,3 +201,11 @@ def test_streamed_notifications_load_each_file_once(spark, scratch_dir):
     sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
     assert spark.table(wh.readings).count() == 3
     assert [r.ingest_date for r in spark.table(wh.readings).select("ingest_date").distinct().collect()] == [DAY1]
+
+
+def test_table_stream_restart_adds_nothing(spark, odd_tables, scratch_dir):
+    first = feed.readings_stream_to_table(spark, odd_tables, table=None, work_dir=scratch_dir)
+    count = first.count()
+    name = [t for t in spark.catalog.listDatabases() if t.locationUri and scratch_dir in t.locationUri][0].name
+    again = feed.readings_stream_to_table(spark, odd_tables, table=f"{name}.readings", work_dir=scratch_dir)
+    assert again.count() == count == feed.flatten_snapshots(spark, odd_tables).count()
