@@ -28,6 +28,10 @@ LAKE_PREFIX = "bikes/"
 # Upper bound on lake files per micro-batch of a backfill load.
 MAX_FILES_PER_LOAD_BATCH = 1000
 
+# Up to this many new files, their names are listed into the scan's filter so
+# Parquet skips every other row group; beyond it the loader semi-joins.
+MAX_LISTED_FILES = 10_000
+
 
 # DuckDB SQL, over the tables as views, that states what the jobs below return.
 DECODED_NOTIFICATIONS_SQL = """
@@ -162,6 +166,21 @@ def lake_to_warehouse(
     return spark.table(wh.readings)
 
 
+def rows_of_files(lake_rows: DataFrame, files: DataFrame, max_listed: int = MAX_LISTED_FILES) -> DataFrame:
+    """The lake rows whose ``lake_file`` is one of ``files``.
+
+    A run usually announces a handful of new files, so their names (at most
+    ``max_listed``, a bounded fetch) go into an ``IN`` filter that Parquet
+    pushes into the scan: only row groups that can hold those files are read,
+    not the whole lake.  A larger set, such as a first backfill, semi-joins
+    instead, and the optimizer picks broadcast or shuffle by its size.
+    """
+    names = [r.lake_file for r in files.select("lake_file").limit(max_listed + 1).collect()]
+    if len(names) <= max_listed:
+        return lake_rows.where(F.col("lake_file").isin(names))
+    return lake_rows.join(files.select("lake_file"), "lake_file", "left_semi").select(*lake_rows.columns)
+
+
 def load_announced_files(
     spark: SparkSession,
     wh: Warehouse,
@@ -183,7 +202,7 @@ def load_announced_files(
     new_files = announced.join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")
     new_files.write.mode("overwrite").parquet(f"{staging_dir}/new_files")
     pending = spark.read.parquet(f"{staging_dir}/new_files")
-    rows = lake_rows.join(pending, "lake_file", "left_semi")
+    rows = rows_of_files(lake_rows, pending)
     warehouse.to_warehouse_rows(rows, load_date).write.insertInto(wh.readings)
     pending.select("lake_file", F.lit(load_date).cast("date").alias("ingest_date")).write.insertInto(wh.ledger)
 

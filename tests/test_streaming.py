@@ -209,3 +209,15 @@ def test_table_stream_restart_adds_nothing(spark, odd_tables, scratch_dir):
     name = [t for t in spark.catalog.listDatabases() if t.locationUri and scratch_dir in t.locationUri][0].name
     again = feed.readings_stream_to_table(spark, odd_tables, table=f"{name}.readings", work_dir=scratch_dir)
     assert again.count() == count == feed.flatten_snapshots(spark, odd_tables).count()
+
+
+def test_few_announced_files_are_pushed_into_the_scan(spark, small_tables):
+    lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
+    names = [r.lake_file for r in lake_rows.select("lake_file").distinct().limit(2).collect()]
+    files = spark.createDataFrame([(n,) for n in names], "lake_file string")
+    listed = warehouse.rows_of_files(lake_rows, files)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(lake_file" in plan
+    joined = warehouse.rows_of_files(lake_rows, files, max_listed=1)
+    assert bag(listed.collect()) == bag(joined.collect())
+    assert listed.count() == lake_rows.where(F.col("lake_file").isin(names)).count() > 0
