@@ -261,3 +261,18 @@ def test_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(huge["spark.sql.shuffle.partitions"]) == session.MAX_SHUFFLE_PARTITIONS
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_mart_counts_readings_not_bikes(spark):
+    from dockline.operators import models
+
+    staging = spark.createDataFrame(
+        [("1", "North", 5, 10), ("1", "North", 5, 10), ("1", "North", 0, 15), ("1", "North", None, 3),
+         ("1", "North Gate", 9, 6), ("2", "South", None, None)],
+        "station_id string, station_name string, number_of_available_docks bigint, number_of_available_bikes bigint",
+    )
+    rows = {(r.station_id, r.station_name): (r.available_docks, r.available_bikes)
+            for r in models.station_stats(staging).collect()}
+    assert rows == {("1", "North"): (3, 4), ("1", "North Gate"): (1, 1), ("2", "South"): (0, 0)}
+    ordered = [r.available_docks for r in models.order_station_stats(models.station_stats(staging)).collect()]
+    assert ordered == [3, 1, 0]
