@@ -129,6 +129,9 @@ def describe_columns(frame: DataFrame, quartiles: bool = False, exact: bool = Fa
         column_aggs, row = _stat_struct(position, name, numeric, quartiles, exact)
         aggs += column_aggs
         rows.append(row)
+    if not rows:
+        columns = STAT_COLUMNS + (", p25 double, p50 double, p75 double" if quartiles else "")
+        return frame.sparkSession.createDataFrame([], columns)
     return frame.agg(*aggs).select(F.inline(F.array(*rows)))
 
 

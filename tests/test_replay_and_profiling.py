@@ -276,3 +276,9 @@ def test_mart_counts_readings_not_bikes(spark):
     assert rows == {("1", "North"): (3, 4), ("1", "North Gate"): (1, 1), ("2", "South"): (0, 0)}
     ordered = [r.available_docks for r in models.order_station_stats(models.station_stats(staging)).collect()]
     assert ordered == [3, 1, 0]
+
+
+def test_describe_without_profiled_columns(spark):
+    frame = spark.createDataFrame([(True,)], "flag boolean")
+    assert profiling.describe_columns(frame).count() == 0
+    assert profiling.summary_columns(frame).columns[-1] == "p75"
