@@ -171,6 +171,10 @@ def test_memory_table_answers_sql(spark, odd_tables):
     assert got.columns == ["value"]
     assert got.count() == spark.read.parquet(odd_tables + "/snapshot_messages.parquet").count()
     assert spark.sql("SELECT count(*) FROM feed_text_check").first()[0] == got.count()
+    from dockline.sources import tables
+
+    assert tables.read_relation(spark, "feed_text_check").count() == got.count()
+    assert tables.read_relation(spark, "SELECT value FROM feed_text_check WHERE value IS NOT NULL").count() <= got.count()
 
 
 def test_console_preview_reports_batches(spark, small_tables):
