@@ -177,3 +177,53 @@ def test_shallow_and_brackets(spark):
     assert rows[1] == ("12", "[]", "")
     assert rows[2] == (None, None, None)
     assert rows[3] == (None, None, None)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_shallow_envelopes_match_python(spark, data_root, scale):
+    import os
+
+    from dockline.plans import feed
+
+    tables_dir = os.path.join(data_root, scale)
+    raw = [r.value for r in spark.read.parquet(os.path.join(tables_dir, "snapshot_messages.parquet")).collect()]
+    got = feed.shallow_envelopes(spark, tables_dir).collect()
+    assert len(got) == len(raw)
+
+    def expected(value):
+        try:
+            doc = json.loads(bytes(value).decode("utf-8"))
+        except (TypeError, ValueError):
+            return None, None
+        if not isinstance(doc, dict):
+            return None, None
+        return doc.get("total_count"), doc.get("results")
+
+    def same(text, value):
+        if value is None:
+            return text is None
+        if isinstance(value, str):
+            return text == value
+        return text is not None and json.loads(text) == value
+
+    want = [expected(v) for v in raw]
+    unmatched = list(want)
+    for row in got:
+        for i, (count, results) in enumerate(unmatched):
+            if same(row.total_count, count) and same(row.results, results):
+                assert row.bikes == (None if row.results is None else row.results[1:-1])
+                unmatched.pop(i)
+                break
+        else:
+            raise AssertionError(f"unexpected row {row.total_count!r} {str(row.results)[:80]!r}")
+    assert not unmatched
+
+
+def test_memory_table_holds_each_payload_text(spark, odd_tables):
+    import os
+
+    from dockline.plans import feed
+
+    raw = [r.value for r in spark.read.parquet(os.path.join(odd_tables, "snapshot_messages.parquet")).collect()]
+    want = bag([(None if v is None else bytes(v).decode("utf-8", errors="replace"),) for v in raw])
+    assert bag(feed.snapshot_memory_table(spark, odd_tables).collect()) == want
