@@ -93,6 +93,13 @@ FROM ({feed.FLATTEN_SNAPSHOTS_SQL})
 GROUP BY stationcode, name
 """
 
+DEDUPLICATED_STATION_STATS_SQL = f"""
+SELECT stationcode AS station_id, name AS station_name,
+       count(numdocksavailable) AS available_docks, count(numbikesavailable) AS available_bikes
+FROM ({feed.DEDUPLICATED_READINGS_SQL})
+GROUP BY stationcode, name
+"""
+
 STATION_LATEST_STATUS_SQL = f"""
 SELECT stationcode, {", ".join(f'"{c}"' for c in models.STATUS_COLUMNS)}
 FROM station_readings
@@ -278,6 +285,12 @@ def staging_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(view)
 
 
+def deduplicated_station_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station mart over feed readings, with redelivered messages counted once."""
+    readings = feed.deduplicated_readings(spark, tables_dir)
+    return models.order_station_stats(models.station_stats(models.stage_readings(readings)))
+
+
 def station_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent reading of every station in the lake."""
     return models.latest_status(tables.read_table(spark, tables_dir, READINGS))
