@@ -63,8 +63,11 @@ def _rank_ok(values, q, got, tolerance):
     return False
 
 
-def test_summary_quartiles_within_rank_bounds(spark, odd_tables):
-    entries = tables.read_table(spark, odd_tables, "chart_entries")
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_summary_quartiles_within_rank_bounds(spark, data_root, scale):
+    import os
+
+    entries = tables.read_table(spark, os.path.join(data_root, scale), "chart_entries").repartition(4)
     summary = {r.column_name: r for r in profiling.summary_columns(entries).collect()}
     describe = {r.column_name: r for r in profiling.describe_columns(entries).collect()}
     for name, numeric in profiling.profiled_columns(entries):
@@ -93,9 +96,12 @@ def test_describe_edge_cases(spark):
     assert rows["s"].min_text == "a" and rows["s"].max_text == "b" and rows["s"].mean is None
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 @pytest.mark.parametrize("support", [0.01, 0.05])
-def test_frequent_titles_cover_every_frequent_title(spark, odd_tables, support):
-    entries = tables.read_table(spark, odd_tables, "chart_entries")
+def test_frequent_titles_cover_every_frequent_title(spark, data_root, scale, support):
+    import os
+
+    entries = tables.read_table(spark, os.path.join(data_root, scale), "chart_entries").repartition(4)
     n = entries.count()
     counts = Counter(r.title for r in entries.select("title").collect())
     must = {t for t, c in counts.items() if c > support * n}
