@@ -56,6 +56,25 @@ def create_warehouse(spark: SparkSession, namespace: str, table: str, location:
     return full_name
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def has_stream_log(spark: SparkSession, table: str) -> bool:
+    """True when a streaming file sink writes the table (it keeps a commit log there).
+
+    Readers of such a table list only the files in that log, so rows appended
+    by a batch insert would stay invisible.
+    """
+    try:
+        spark.read.text(f"{table_location(spark, table)}/_spark_metadata").limit(1).collect()
+    except Exception:
+        return False
+    return True
+
+
 def decoded_notifications(notices: DataFrame) -> DataFrame:
     """One row per notification with ``bucket`` and ``name`` decoded from ``data``."""
     decoded = notices.select("*", notifications.decode_notification(F.col("data")).alias("object"))

@@ -148,8 +148,12 @@ def load_lake(
     The file stream's checkpoint records which files were loaded, so a rerun
     with nothing new adds no rows, and new files bring exactly their rows with
     this run's ``load_date``.  Reading the lake by its root honours the lake's
-    own commit log, so half-written files are never loaded.
+    own commit log, so half-written files are never loaded.  The table then
+    belongs to this loader: readers list the files in its sink log, so batch
+    inserts into the same table would not be seen.
     """
+    if not warehouse.has_stream_log(spark, table) and spark.table(table).limit(1).count() > 0:
+        raise ValueError(f"{table} already holds batch-loaded rows; give the lake loader its own table")
     trigger = trigger or sinks.BACKFILL_TRIGGER
     reader = spark.readStream.schema(schemas.READING).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
@@ -203,7 +207,13 @@ def load_announced_files(
     a run or across runs, never load a file twice.  ``lake_rows`` carries each
     row's ``lake_file``.  The set of new files is written out before the load,
     so the rows appended and the ledger entries come from the same set.
+
+    This loader appends with batch inserts, so its table must not also be fed
+    by ``load_lake``: a table written by a streaming sink shows only the
+    files in the sink's log.  Use one loader per table; mixing them raises.
     """
+    if warehouse.has_stream_log(spark, wh.readings):
+        raise ValueError(f"{wh.readings} is loaded by a stream; give the notification loader its own table")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.ledger} (lake_file STRING, ingest_date DATE) USING parquet")
     announced = warehouse.announced_lake_files(warehouse.decoded_notifications(notices), LAKE_PREFIX)
     new_files = announced.join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")

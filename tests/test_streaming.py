@@ -225,3 +225,22 @@ def test_few_announced_files_are_pushed_into_the_scan(spark, small_tables):
     joined = warehouse.rows_of_files(lake_rows, files, max_listed=1)
     assert bag(listed.collect()) == bag(joined.collect())
     assert listed.count() == lake_rows.where(F.col("lake_file").isin(names)).count() > 0
+
+
+def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
+    import pytest
+
+    notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
+    lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
+    batch_loaded = warehouse.Warehouse.fresh(spark, scratch_dir + "/a")
+    warehouse.load_announced_files(spark, batch_loaded, notices, lake_rows, DAY1, scratch_dir + "/s1")
+    with pytest.raises(ValueError, match="batch-loaded rows"):
+        warehouse.load_lake(spark, small_tables, batch_loaded.readings, scratch_dir + "/ck1", DAY1,
+                            glob="station_readings.parquet")
+    stream_loaded = warehouse.Warehouse.fresh(spark, scratch_dir + "/b")
+    warehouse.load_lake(spark, small_tables, stream_loaded.readings, scratch_dir + "/ck2", DAY1,
+                        glob="station_readings.parquet")
+    warehouse.load_lake(spark, small_tables, stream_loaded.readings, scratch_dir + "/ck2", DAY2,
+                        glob="station_readings.parquet")
+    with pytest.raises(ValueError, match="loaded by a stream"):
+        warehouse.load_announced_files(spark, stream_loaded, notices, lake_rows, DAY2, scratch_dir + "/s2")
