@@ -244,3 +244,17 @@ def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
                         glob="station_readings.parquet")
     with pytest.raises(ValueError, match="loaded by a stream"):
         warehouse.load_announced_files(spark, stream_loaded, notices, lake_rows, DAY2, scratch_dir + "/s2")
+
+
+def test_stream_can_drop_redeliveries(spark, scratch_dir):
+    incoming, lake, ck = (os.path.join(scratch_dir, p) for p in ("incoming", "lake", "ck"))
+    now = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    page = _page(1, GOOD_RECORD)
+    # The same message delivered twice, in two files, with the same offset.
+    _write_messages(spark, incoming, [page], {0: now})
+    for _ in range(2):
+        _write_messages(spark, incoming, [page], {0: now})
+        query = feed.land_readings(messages.file_message_stream(spark, incoming, max_files_per_trigger=1), lake, ck,
+                                   sinks.BACKFILL_TRIGGER, deduplicate_within="1 day")
+        sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+    assert spark.read.schema(schemas.READING).parquet(lake).count() == 1
