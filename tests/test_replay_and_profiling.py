@@ -288,3 +288,13 @@ def test_describe_without_profiled_columns(spark):
     frame = spark.createDataFrame([(True,)], "flag boolean")
     assert profiling.describe_columns(frame).count() == 0
     assert profiling.summary_columns(frame).columns[-1] == "p75"
+
+
+def test_command_line_runs_a_job(spark, small_tables, scratch_dir):
+    from dockline import __main__ as cli
+
+    out = scratch_dir + "/count"
+    cli.main(["charts.chart_row_count", small_tables, "--output", out])
+    assert spark.read.parquet(out).first().row_count == spark.read.parquet(small_tables + "/chart_entries.parquet").count()
+    with pytest.raises(SystemExit):
+        cli.resolve("feed.no_such_job")
