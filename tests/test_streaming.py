@@ -258,3 +258,19 @@ def test_stream_can_drop_redeliveries(spark, scratch_dir):
                                    sinks.BACKFILL_TRIGGER, deduplicate_within="1 day")
         sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
     assert spark.read.schema(schemas.READING).parquet(lake).count() == 1
+
+
+def test_kafka_source_options_and_missing_connector(spark):
+    import pytest
+
+    options = messages.kafka_source_options("broker:9092", "station_feed", max_offsets_per_trigger=600)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "station_feed",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "600",
+    }
+    # No broker and no connector here: loading fails on the missing data source, not on the options.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        messages.kafka_message_stream(spark, "broker:9092", "station_feed")
