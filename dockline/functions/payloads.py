@@ -30,13 +30,14 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def is_nonempty_payload(value: Column | str = "value") -> Column:
-    """True unless the payload is an empty or false JSON value.
+    """True unless the payload is an empty or false JSON value, or missing.
 
-    Anything else is kept, including error objects, text that is not JSON and
-    a missing payload (SQL null), which is no JSON value at all.
+    Anything else is kept, including error objects and text that is not JSON.
+    A missing payload (SQL null) is dropped too: the producer treats "nothing"
+    as empty and never publishes it.
     """
     text = payload_text(value)
-    return text.isNull() | ~text.rlike(FALSY_PAYLOAD_PATTERN)
+    return text.isNotNull() & ~text.rlike(FALSY_PAYLOAD_PATTERN)
 
 
 def parse_snapshot(text: Column, schema: T.StructType = schemas.SNAPSHOT_ENVELOPE) -> Column:
