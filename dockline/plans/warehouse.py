@@ -100,6 +100,14 @@ FROM ({feed.DEDUPLICATED_READINGS_SQL})
 GROUP BY stationcode, name
 """
 
+STATION_OCCUPANCY_HOURLY_SQL = """
+SELECT stationcode, date_trunc('hour', "timestamp") AS hour, count(*) AS readings,
+       avg(CAST(numdocksavailable AS DOUBLE) / CAST(capacity AS DOUBLE)) AS mean_free_share
+FROM station_readings
+WHERE stationcode IS NOT NULL AND numdocksavailable IS NOT NULL AND capacity IS NOT NULL AND capacity > 0
+GROUP BY stationcode, date_trunc('hour', "timestamp")
+"""
+
 STATION_LATEST_STATUS_SQL = f"""
 SELECT stationcode, {", ".join(f'"{c}"' for c in models.STATUS_COLUMNS)}
 FROM station_readings
@@ -301,6 +309,11 @@ def deduplicated_station_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return models.order_station_stats(models.station_stats(models.stage_readings(readings)))
 
 
+def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and hour, how many usable readings the lake holds and the mean share of docks free."""
+    return models.hourly_occupancy(tables.read_table(spark, tables_dir, READINGS))
+
+
 def station_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent reading of every station in the lake."""
     return models.latest_status(tables.read_table(spark, tables_dir, READINGS))
