@@ -298,3 +298,16 @@ def test_command_line_runs_a_job(spark, small_tables, scratch_dir):
     assert spark.read.parquet(out).first().row_count == spark.read.parquet(small_tables + "/chart_entries.parquet").count()
     with pytest.raises(SystemExit):
         cli.resolve("feed.no_such_job")
+
+
+def test_hourly_buckets_ignore_the_session_time_zone(spark, small_tables):
+    from dockline.plans import warehouse
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = bag(warehouse.station_occupancy_hourly(spark, small_tables).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = bag(warehouse.station_occupancy_hourly(spark, small_tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
