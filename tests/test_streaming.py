@@ -274,3 +274,13 @@ def test_kafka_source_options_and_missing_connector(spark):
     # No broker and no connector here: loading fails on the missing data source, not on the options.
     with pytest.raises(Exception, match="(?i)kafka"):
         messages.kafka_message_stream(spark, "broker:9092", "station_feed")
+
+
+def test_data_file_filter_cases(spark):
+    from dockline.functions import notifications
+
+    names = ["lake/part-0.snappy.parquet", "lake/.part-0.snappy.parquet.crc", "lake/_spark_metadata/0",
+             "checkpoint/offsets/0", "lake/A.PARQUET"]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    kept = [r.name for r in frame.where(notifications.is_data_file(F.col("name"))).collect()]
+    assert kept == ["lake/part-0.snappy.parquet", "lake/.part-0.snappy.parquet.crc"]
