@@ -4,6 +4,8 @@ Every statistic of every column comes from **one** global aggregate.  Each
 task folds its rows into a fixed-size buffer (sums, counts, extremes, a
 quantile sketch), and only those buffers are merged, so the cost does not
 depend on key skew and nothing row-sized reaches a single task or the driver.
+The one exception is the exact quartile mode, which keeps a count per
+distinct value and suits bounded domains and checks.
 """
 
 from __future__ import annotations
