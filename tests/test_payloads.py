@@ -227,3 +227,29 @@ def test_memory_table_holds_each_payload_text(spark, odd_tables):
     raw = [r.value for r in spark.read.parquet(os.path.join(odd_tables, "snapshot_messages.parquet")).collect()]
     want = bag([(None if v is None else bytes(v).decode("utf-8", errors="replace"),) for v in raw])
     assert bag(feed.snapshot_memory_table(spark, odd_tables).collect()) == want
+
+
+@pytest.mark.parametrize("bucket", [1, 3, 7, 1000])
+def test_late_messages_match_brute_force(spark, bucket):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    # Message times made up for the test: mostly increasing, a few hours behind, some copies.
+    for partition in (0, 1):
+        clock = T0
+        for offset in range(40):
+            clock += dt.timedelta(seconds=rng.randint(5, 90))
+            when = clock - dt.timedelta(hours=3) if rng.random() < 0.15 else clock
+            copies = 2 if rng.random() < 0.2 else 1
+            rows += [(None, b"{}", "feed", partition, offset, when, 0)] * copies
+    frame = spark.createDataFrame(rows, schemas.MESSAGE)
+    got = {(r.partition, r.offset): round(r.lateness_seconds, 3)
+           for r in snapshots.late_messages(frame, 60, bucket=bucket).collect()}
+    want = {}
+    distinct = sorted({(r[3], r[4], r[5]) for r in rows})
+    for partition, offset, when in distinct:
+        earlier = [w for p, o, w in distinct if p == partition and o < offset]
+        if earlier and (max(earlier) - when).total_seconds() > 60:
+            want[(partition, offset)] = round((max(earlier) - when).total_seconds(), 3)
+    assert got == want and want
