@@ -12,4 +12,4 @@ serves batch and Structured Streaming.  End-to-end jobs live in
 ``dockline.plans``.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming", "schemas", "workspace"]
+__all__ = ["functions", "operators", "plans", "sources", "streaming", "schemas", "session", "workspace"]
