@@ -311,3 +311,13 @@ def test_hourly_buckets_ignore_the_session_time_zone(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == shifted
+
+
+def test_run_folders_live_under_the_checkpoint_folder(spark):
+    from dockline import workspace
+
+    root = workspace.checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert configured.rstrip("/").split(":")[-1] in root
+    first, second = workspace.run_folder(spark, "job"), workspace.run_folder(spark, "job")
+    assert first != second and first.startswith(root) and second.startswith(root)
