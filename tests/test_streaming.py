@@ -284,3 +284,17 @@ def test_data_file_filter_cases(spark):
     frame = spark.createDataFrame([(n,) for n in names], "name string")
     kept = [r.name for r in frame.where(notifications.is_data_file(F.col("name"))).collect()]
     assert kept == ["lake/part-0.snappy.parquet", "lake/.part-0.snappy.parquet.crc"]
+
+
+def test_publish_to_kafka_needs_only_the_connector(spark, scratch_dir):
+    import pytest
+
+    from dockline.plans import replay
+
+    frame = messages_frame(spark, ['{"total_count": 1, "results": []}', "{}"]).select("value", "timestamp")
+    # No broker and no connector here: the Kafka branch fails on the missing data source.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        replay.publish_messages(frame, brokers="broker:9092", topic="station_feed")
+    replay.publish_messages(frame, folder=scratch_dir + "/out")
+    published = spark.read.parquet(scratch_dir + "/out").collect()
+    assert len(published) == 1 and published[0].key is None
