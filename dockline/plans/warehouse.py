@@ -309,6 +309,50 @@ def deduplicated_station_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return models.order_station_stats(models.station_stats(models.stage_readings(readings)))
 
 
+def start_incremental_mart(
+    spark: SparkSession,
+    lake: str,
+    mart_table: str,
+    checkpoint: str,
+    glob: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_LOAD_BATCH,
+):
+    """Keep the station mart up to date from new lake files only; returns the running query.
+
+    The counts are additive, so a streaming aggregation holds one state row
+    per station and folds in each new batch of lake files.  Every batch then
+    rewrites the mart table in full from that state.  The mart is one row per
+    station, so the rewrite is small, and repeating it after a failure gives
+    the same table.  A run reads only the lake files that arrived since the
+    last one, instead of the whole warehouse.  The rewrite runs in the
+    stream's own session, so other sessions refresh the table before reading.
+    """
+    reader = spark.readStream.schema(schemas.READING).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    counts = models.station_stats(models.stage_readings(reader.parquet(lake)))
+
+    def replace_mart(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format("parquet").saveAsTable(mart_table)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(replace_mart)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or sinks.BACKFILL_TRIGGER))
+    return writer.start()
+
+
+def incremental_station_mart(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The station mart kept by a streaming aggregation over the lake, ordered by dock count."""
+    work = work_dir or workspace.run_folder(spark, "incremental-mart")
+    namespace = f"marts_{workspace.run_token()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{work}/marts'")
+    mart = f"{namespace}.station_stats"
+    query = start_incremental_mart(spark, tables_dir, mart, f"{work}/mart_checkpoint", glob=f"{READINGS}.parquet")
+    sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+    spark.catalog.refreshTable(mart)
+    return models.order_station_stats(spark.table(mart))
+
+
 def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and hour, how many usable readings the lake holds and the mean share of docks free."""
     return models.hourly_occupancy(tables.read_table(spark, tables_dir, READINGS))

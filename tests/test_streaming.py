@@ -298,3 +298,29 @@ def test_publish_to_kafka_needs_only_the_connector(spark, scratch_dir):
     replay.publish_messages(frame, folder=scratch_dir + "/out")
     published = spark.read.parquet(scratch_dir + "/out").collect()
     assert len(published) == 1 and published[0].key is None
+
+
+def test_incremental_mart_equals_full_rebuild(spark, scratch_dir):
+    from dockline.operators import models
+
+    lake = os.path.join(scratch_dir, "lake")
+    t = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+
+    def reading(code, name, docks, bikes):
+        return (1, code, name, "OUI", 30, docks, bikes, 1, 1, "OUI", "OUI", None, 2.3, 48.8, None, None, t)
+
+    first = [reading("1", "North", 5, 10), reading("1", "North", None, 3), reading("2", "South", None, None)]
+    second = [reading("1", "North", 0, 15), reading("1", "North Gate", 9, 6), reading("3", "East", 1, None)]
+    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    ck = os.path.join(scratch_dir, "mart_ck")
+    for rows in (first, second, []):
+        if rows:
+            spark.createDataFrame(rows, schemas.READING).coalesce(1).write.mode("append").parquet(lake)
+        query = warehouse.start_incremental_mart(spark, lake, wh.mart, ck)
+        sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+        spark.catalog.refreshTable(wh.mart)
+        full = models.station_stats(models.stage_readings(spark.read.schema(schemas.READING).parquet(lake)))
+        assert bag(spark.table(wh.mart).collect()) == bag(full.collect())
+    assert bag(spark.table(wh.mart).collect()) == bag(
+        [("1", "North", 2, 3), ("1", "North Gate", 1, 1), ("2", "South", 0, 0), ("3", "East", 1, 0)]
+    )
