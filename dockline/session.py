@@ -20,6 +20,11 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # output bookkeeping costs more than larger partitions do.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# State store for the streaming jobs that keep state (deduplication, the
+# incremental mart): RocksDB keeps state off the JVM heap and checkpoints it
+# incrementally.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def settings_for(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Spark SQL settings for jobs that read about ``input_bytes`` on ``total_cores`` cores."""
@@ -33,6 +38,7 @@ def settings_for(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE_PROVIDER,
     }
 
 
