@@ -128,7 +128,6 @@ class Warehouse:
     """Names of one warehouse: a namespace holding the readings table, staging and mart."""
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        self.spark = spark
         self.namespace = namespace
         self.readings = warehouse.create_warehouse(spark, namespace, "readings", location)
         self.staging = f"{namespace}.staging_bikes"
