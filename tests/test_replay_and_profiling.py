@@ -272,6 +272,7 @@ def test_settings_scale_with_input():
 def test_mart_counts_readings_not_bikes(spark):
     from dockline.operators import models
 
+    # Stations and readings made up for the test, worked out by hand.
     staging = spark.createDataFrame(
         [("1", "North", 5, 10), ("1", "North", 5, 10), ("1", "North", 0, 15), ("1", "North", None, 3),
          ("1", "North Gate", 9, 6), ("2", "South", None, None)],

@@ -68,6 +68,7 @@ def test_watermark_is_declared_and_drops_nothing(spark, odd_tables):
 
 def test_lake_load_is_incremental(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
+    # One reading made up for the test.
     readings = spark.createDataFrame(
         [(1, "000042", "North", "OUI", 30, 5, 10, 6, 4, "OUI", "OUI", "2026-03-02T08:00:00+00:00", 2.3, 48.8,
           "Commune 1", None, dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc))],
@@ -309,6 +310,7 @@ def test_incremental_mart_equals_full_rebuild(spark, scratch_dir):
     def reading(code, name, docks, bikes):
         return (1, code, name, "OUI", 30, docks, bikes, 1, 1, "OUI", "OUI", None, 2.3, 48.8, None, None, t)
 
+    # Readings made up for the test, arriving in two lake files.
     first = [reading("1", "North", 5, 10), reading("1", "North", None, 3), reading("2", "South", None, None)]
     second = [reading("1", "North", 0, 15), reading("1", "North Gate", 9, 6), reading("3", "East", 1, None)]
     wh = warehouse.Warehouse.fresh(spark, scratch_dir)
