@@ -80,16 +80,18 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     return add_running_totals(slots, ["source"], "piece", ["slot"], {"turn": "one"}).select("slot", "source", "turn")
 
 
-def document_streams(documents: DataFrame) -> DataFrame:
+def document_streams(documents: DataFrame, with_rows: bool = False) -> DataFrame:
     """Each document's place in the shuffled word stream of its source.
 
-    Adds nothing but reads ``doc_id``, ``text`` and ``source``: ``size`` in
-    words, ``place`` (rank in the source) and ``start`` (words before it).
+    Returns ``doc_id``, ``source``, ``size`` in words, ``place`` (rank in the
+    source) and ``start`` (words before it); with ``with_rows`` also the whole
+    input row as a struct ``row``.
     """
-    rows = (documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
+    whole = [F.struct(*[documents[c] for c in documents.columns]).alias("row")] * with_rows
+    rows = (documents.select("doc_id", "source", *whole, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
             .select("*", F.xxhash64("doc_id", "content").alias("order"), F.lit(1).alias("one"))
             .withColumn("piece", hash_piece("order")))
-    return add_running_totals(rows, ["source"], "piece", ["order", "doc_id", "size"], {"place": "one", "start": "size"}).drop("one", "piece", "order")
+    return add_running_totals(rows, ["source"], "piece", ["order", "doc_id", "size"], {"place": "one", "start": "size"}).drop("one", "piece", "order", "content")
 
 
 def mix_sources(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -137,6 +139,23 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken")))
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """The mix as whole documents, with all their columns.
+
+    Each document comes as often as the mix takes its words, rounded to whole
+    times; those of which it takes less than half are left out.
+    """
+    checkpoint_root(documents.sparkSession)
+    streams = document_streams(documents).checkpoint()
+    targets = source_targets(streams).checkpoint()
+    times = (mix_sources(streams, targets).groupBy("source", "place").agg(F.sum("words").alias("words"))
+             .toDF("taken_source", "taken_place", "words"))
+    rows = document_streams(documents, with_rows=True)
+    return (rows.join(times, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("place") == F.col("taken_place")))
+            .withColumn("times", F.round(F.col("words") / F.col("size")).cast("int")).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), "times")).alias("time")).select("row.*"))
+
+
 def mixed_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents of a folder of tables."""
     return mixed_documents(read_table(spark, tables_dir, "documents"))
