@@ -21,8 +21,10 @@ from dockline.llm.grams import hashed_trigrams
 from dockline.sources.tables import read_table
 
 BUCKETS = 1 << 14
-# Nats per trigram below which a document is rejected.
-MIN_SCORE = -0.1
+# Nats per trigram below which a document is rejected.  Junk lies at -1 and
+# below; a language that is rarer among the trusted documents than in the
+# corpus loses a few tenths.
+MIN_SCORE = -0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
