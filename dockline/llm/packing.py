@@ -47,10 +47,10 @@ def pack_documents(documents: DataFrame, spec: str, longest: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, rows, size = TextEncoder.of(shared.value), [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids, start = encoder.encode(text.as_py()) + end, 0
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(text.as_py() for text in batch.column(1))):
+                ids, start = ids + end, 0
                 for length in binary_lengths(len(ids) // 4, longest):
-                    rows.append((doc_id.as_py(), start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
+                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
                     start += length
                 size += len(ids)
                 if size > BATCH_BYTES:

@@ -104,9 +104,9 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         part, keys, ids, size = 0, [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                own = np.frombuffer(encoder.encode(text.as_py()) + end_id.to_bytes(4, "little"), "<u4").astype(f"<u{width}").tobytes()
-                keys.append(key.as_py())
+            for key, encoded in zip(batch.column(0).to_pylist(), encoder.encode(text.as_py() for text in batch.column(1))):
+                own = np.frombuffer(encoded + end_id.to_bytes(4, "little"), "<u4").astype(f"<u{width}").tobytes()
+                keys.append(key)
                 ids.append(own)
                 size += len(own)
                 if size >= SHARD_BYTES:

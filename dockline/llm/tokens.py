@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' own split patterns know it.
@@ -14,8 +15,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # before white space crosses these borders, and none looks beyond them.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Pieces a process remembers, and the longest of them in characters.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 KNOWN_LENGTH = 40
+# Characters of text whose new pieces go through the tokenizer together.
+GROUP_LENGTH = 4_000_000
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -48,14 +51,27 @@ class TextEncoder:
             cls._made[hash(spec)] = cls(spec)
         return cls._made[hash(spec)]
 
-    def encode(self, text: str | None) -> bytes:
-        pieces = PIECE.findall(text or "")
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        missing = list(set(pieces).difference(self.known))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null counts as empty."""
+        group, size = [], 0
+        for text in texts:
+            group.append(PIECE.findall(text or ""))
+            size += len(text or "")
+            if size > GROUP_LENGTH:
+                yield from self._look_up(group)
+                group, size = [], 0
+        yield from self._look_up(group)
+
+    def _look_up(self, group: list[list[str]]) -> Iterator[bytes]:
+        missing = list(set().union(*group).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        ids = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(missing, encoded)}
-        self.known.update((piece, own) for piece, own in ids.items() if len(piece) <= KNOWN_LENGTH)
-        if any(len(piece) > KNOWN_LENGTH for piece in missing):
-            return b"".join(ids[p] if p in ids else self.known[p] for p in pieces)
-        return b"".join(map(self.known.__getitem__, pieces))
+        # Frequent pieces come early, so a full store keeps what it has.
+        room = max(0, KNOWN_PIECES - len(self.known))
+        for piece, one in zip(missing, encoded):
+            ids = one.ids
+            self.known[piece] = pack(f"<{len(ids)}I", *ids)
+        for pieces in group:
+            yield b"".join(map(self.known.__getitem__, pieces))
+        for number, piece in enumerate(missing):
+            if number >= room or len(piece) > KNOWN_LENGTH:
+                del self.known[piece]
