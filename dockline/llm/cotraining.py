@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -34,9 +35,11 @@ KEEP_FROM = 0.5
 
 
 def text_view(text: str | None) -> np.ndarray:
-    """Square roots of the shares of hashed trigrams."""
-    grams = hashed_trigrams(text, TEXT_FEATURES)
-    return np.sqrt(grams / max(1, grams.sum())).astype(np.float32)
+    """Square roots of the shares of hashed trigrams, and how much the words repeat."""
+    grams, words = hashed_trigrams(text, TEXT_FEATURES), (text or "").split()
+    doubled = sum(map(eq, words, words[1:]))
+    repeats = np.array([len(set(words)), doubled]) / max(1, len(words))
+    return np.concatenate([np.sqrt(grams / max(1, grams.sum())), repeats, repeats > (0, 0.3)]).astype(np.float32)
 
 
 def page_view(source: str | None, lang: str | None, text: str | None) -> np.ndarray:
@@ -61,7 +64,7 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, balanced: bool = True, steps: int = 150) -> Logistic:
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, balanced: bool = True, steps: int = 150) -> Logistic:
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.hstack([(x - mean) / scale, np.ones((len(x), 1), np.float32)]).astype(np.float32)
         share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())) if balanced else np.full(len(y), 1 / len(y))

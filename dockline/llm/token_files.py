@@ -79,7 +79,9 @@ class KeyIndex:
         slots = self._slots(keys)
         found = slots >= 0
         found[found] = self.fingerprints[slots[found]] == (_mixed(keys[found], -2 % 2**32) >> np.uint64(32))
-        return np.where(found, self.places[np.where(found, slots, 0)] if len(self.places) else -1, -1).astype(np.int64)
+        places = np.full(len(keys), -1)
+        places[found] = self.places[slots[found]]
+        return places
 
 
 def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int = END_ID) -> None:
