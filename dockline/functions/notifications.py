@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockline import schemas
+from dockline.functions import payloads
 
 # Marker of data files in object names: a case-sensitive substring.
 DATA_FILE_MARKER = "parquet"
@@ -23,7 +24,7 @@ def decode_notification(data: Column) -> Column:
     """Struct ``{bucket, name}`` decoded from base64, then UTF-8, then JSON."""
     raw = F.try_to_binary(data, F.lit("base64"))
     text = F.try_validate_utf8(raw.cast("string"))
-    return F.from_json(text, schemas.NOTIFICATION_OBJECT, {"mode": "PERMISSIVE"})
+    return payloads.parse_object(text, schemas.NOTIFICATION_OBJECT)
 
 
 def is_data_file(name: Column, marker: str = DATA_FILE_MARKER) -> Column:

@@ -40,18 +40,30 @@ def is_nonempty_payload(value: Column | str = "value") -> Column:
     return text.isNotNull() & ~text.rlike(FALSY_PAYLOAD_PATTERN)
 
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null.
+
+    A parser that reads one value would accept an object with text behind it,
+    or the start of one that is cut off.  Read as the only element of an array,
+    neither passes, once the text is known to end with the object's brace.
+    """
+    closed = F.when(F.btrim(text, F.lit(" \t\n\r")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(closed, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
 def parse_snapshot(text: Column, schema: T.StructType = schemas.SNAPSHOT_ENVELOPE) -> Column:
     """Parse a payload permissively into the declared envelope.
 
     A mistyped field becomes null while its siblings survive; text that is not
-    a JSON object gives a struct of nulls, so it explodes into no rows.
+    exactly one JSON object gives null, so it explodes into no rows.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return parse_object(text, schema)
 
 
 def parse_shallow(text: Column) -> Column:
     """Parse only the envelope's top level, keeping both fields as JSON text."""
-    return F.from_json(text, schemas.SHALLOW_ENVELOPE, {"mode": "PERMISSIVE"})
+    return parse_object(text, schemas.SHALLOW_ENVELOPE)
 
 
 def strip_brackets(text: Column) -> Column:
@@ -71,11 +83,3 @@ def encode_envelope_text(total_count: Column, records: Column) -> Column:
         F.lit('{"total_count":'), count_text, F.lit(',"results":['), F.array_join(records, ","), F.lit("]}")
     )
     return F.encode(text, "UTF-8")
-
-
-def encode_envelope(total_count: Column, results: Column) -> Column:
-    """UTF-8 JSON bytes of an envelope, writing nulls instead of omitting them."""
-    return F.encode(
-        F.to_json(F.struct(total_count.alias("total_count"), results.alias("results")), {"ignoreNullFields": "false"}),
-        "UTF-8",
-    )

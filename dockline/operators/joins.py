@@ -7,8 +7,8 @@ time and replays the matching user rows into each, so the join stays
 complete and balanced without salting the keys by hand.
 
 The broadcast join ships the user side to every task instead, which removes
-the shuffle of the large side.  It is used only after checking the user side
-against a row budget; beyond it the shuffle join runs.
+the shuffle of the large side.  It first checks the user side against a row
+budget, and refuses a larger one.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ def broadcast_join(
     right_key: str,
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner join with ``right`` broadcast to every task, if it fits the row budget.
+    """Inner join with ``right`` broadcast to every task.
 
-    The check counts ``right`` once; when it is over budget the shuffle join
-    is returned instead, so a growing dimension never overwhelms executors.
+    The check counts ``right`` once.  Over budget it raises, so a growing
+    dimension never overwhelms executors and the join never changes silently.
     """
-    if right.limit(max_rows + 1).count() > max_rows:
-        return shuffle_join(left, right, left_key, right_key)
+    rows = right.count()
+    if rows > max_rows:
+        raise ValueError(f"{rows} rows are too many to broadcast (limit {max_rows}); use shuffle_join, as orders_users_join does")
     return left.join(F.broadcast(right), left[left_key] == right[right_key], "inner")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline import schemas
+from dockline import schemas, workspace
 from dockline.functions import notifications
 
 
@@ -68,11 +68,7 @@ def has_stream_log(spark: SparkSession, table: str) -> bool:
     Readers of such a table list only the files in that log, so rows appended
     by a batch insert would stay invisible.
     """
-    try:
-        spark.read.text(f"{table_location(spark, table)}/_spark_metadata").limit(1).collect()
-    except Exception:
-        return False
-    return True
+    return workspace.path_exists(spark, f"{table_location(spark, table)}/_spark_metadata")
 
 
 def decoded_notifications(notices: DataFrame) -> DataFrame:

@@ -48,8 +48,10 @@ def _stand_in_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cached_count(ids: DataFrame, level: StorageLevel | None = None) -> DataFrame:
     """Persist ``ids``, fill the copy with one count, and count again from it.
 
-    The returned one-row frame reads the persisted copy, not the source.
+    The returned one-row frame reads the persisted copy, not the source.  Spark
+    keeps one copy per plan, so an earlier copy at another level is released.
     """
+    ids.unpersist(blocking=True)
     persisted = ids.persist(level) if level is not None else ids.cache()
     persisted.count()
     return profiling.row_count(persisted)

@@ -9,6 +9,8 @@ keeps a ledger of the files it has loaded instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,9 @@ LAKE_PREFIX = "bikes/"
 # Upper bound on lake files per micro-batch of a backfill load.
 MAX_FILES_PER_LOAD_BATCH = 1000
 
-# Up to this many new files, their names are listed into the scan's filter so
-# Parquet skips every other row group; beyond it the loader semi-joins.
-MAX_LISTED_FILES = 10_000
+# New files are loaded in chunks of this many names.  Each chunk's names go into
+# the scan's filter, so Parquet skips every other row group.
+FILES_PER_CHUNK = 10_000
 
 
 # DuckDB SQL, over the tables as views, that states what the jobs below return.
@@ -135,9 +137,9 @@ class Warehouse:
         self.ledger = f"{namespace}.loaded_files"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, work: str) -> "Warehouse":
-        """A new warehouse in its own namespace under ``work``."""
-        return cls(spark, f"warehouse_{workspace.run_token()}", f"{work}/warehouse")
+    def under(cls, spark: SparkSession, work: str) -> "Warehouse":
+        """The warehouse of a work folder, created on the first run."""
+        return cls(spark, workspace.namespace_of("warehouse", work), f"{work}/warehouse")
 
 
 def load_lake(
@@ -178,25 +180,17 @@ def lake_to_warehouse(
 ) -> DataFrame:
     """Load the lake into a new partitioned warehouse table and return the table."""
     work = work_dir or workspace.run_folder(spark, "lake-to-warehouse")
-    wh = Warehouse.fresh(spark, work)
+    wh = Warehouse.under(spark, work)
     load_lake(spark, tables_dir, wh.readings, f"{work}/load_checkpoint", load_date or today(),
               glob=f"{READINGS}.parquet")
     return spark.table(wh.readings)
 
 
-def rows_of_files(lake_rows: DataFrame, files: DataFrame, max_listed: int = MAX_LISTED_FILES) -> DataFrame:
-    """The lake rows whose ``lake_file`` is one of ``files``.
-
-    A run usually announces a handful of new files, so their names (at most
-    ``max_listed``, a bounded fetch) go into an ``IN`` filter that Parquet
-    pushes into the scan: only row groups that can hold those files are read,
-    not the whole lake.  A larger set, such as a first backfill, semi-joins
-    instead, and the optimizer picks broadcast or shuffle by its size.
-    """
-    names = [r.lake_file for r in files.select("lake_file").limit(max_listed + 1).collect()]
-    if len(names) <= max_listed:
-        return lake_rows.where(F.col("lake_file").isin(names))
-    return lake_rows.join(files.select("lake_file"), "lake_file", "left_semi").select(*lake_rows.columns)
+def name_chunks(files: DataFrame, size: int = FILES_PER_CHUNK) -> Iterator[list[str]]:
+    """The names in ``lake_file``, ``size`` at a time; the driver holds one chunk and one partition."""
+    names = (row.lake_file for row in files.select("lake_file").toLocalIterator())
+    while chunk := list(islice(names, size)):
+        yield chunk
 
 
 def load_announced_files(
@@ -206,6 +200,7 @@ def load_announced_files(
     lake_rows: DataFrame,
     load_date: dt.date,
     staging_dir: str,
+    files_per_chunk: int = FILES_PER_CHUNK,
 ) -> None:
     """Load the lake files that notifications announce, each file once.
 
@@ -226,9 +221,11 @@ def load_announced_files(
     new_files = announced.join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")
     new_files.write.mode("overwrite").parquet(f"{staging_dir}/new_files")
     pending = spark.read.parquet(f"{staging_dir}/new_files")
-    rows = rows_of_files(lake_rows, pending)
-    warehouse.to_warehouse_rows(rows, load_date).write.insertInto(wh.readings)
-    pending.select("lake_file", F.lit(load_date).cast("date").alias("ingest_date")).write.insertInto(wh.ledger)
+    for names in name_chunks(pending, files_per_chunk):
+        listed = F.col("lake_file").isin(names)
+        warehouse.to_warehouse_rows(lake_rows.where(listed), load_date).write.insertInto(wh.readings)
+        loaded = pending.where(listed).select("lake_file", F.lit(load_date).cast("date").alias("ingest_date"))
+        loaded.write.insertInto(wh.ledger)
 
 
 def start_notification_loader(
@@ -264,7 +261,7 @@ def notification_load(
 ) -> DataFrame:
     """Load the lake files announced by the bucket's notifications; return the table."""
     work = work_dir or workspace.run_folder(spark, "notification-load")
-    wh = Warehouse.fresh(spark, work)
+    wh = Warehouse.under(spark, work)
     load_announced_files(
         spark,
         wh,
@@ -343,7 +340,7 @@ def start_incremental_mart(
 def incremental_station_mart(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The station mart kept by a streaming aggregation over the lake, ordered by dock count."""
     work = work_dir or workspace.run_folder(spark, "incremental-mart")
-    namespace = f"marts_{workspace.run_token()}"
+    namespace = workspace.namespace_of("marts", work)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{work}/marts'")
     mart = f"{namespace}.station_stats"
     query = start_incremental_mart(spark, tables_dir, mart, f"{work}/mart_checkpoint", glob=f"{READINGS}.parquet")
@@ -372,7 +369,7 @@ def publish_models(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def station_stats_mart(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Staging view and station mart over the warehouse readings, ordered by dock count."""
     work = work_dir or workspace.run_folder(spark, "station-mart")
-    namespace = f"marts_{workspace.run_token()}"
+    namespace = workspace.namespace_of("marts", work)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{work}/marts'")
     view = f"staging_bikes_{workspace.run_token()}"
     models.stage_readings(_warehouse_readings(spark, tables_dir)).createOrReplaceTempView(view)
@@ -388,7 +385,7 @@ def lake_to_mart(
 ) -> DataFrame:
     """One application: load new lake files, then rebuild staging and the mart."""
     work = work_dir or workspace.run_folder(spark, "lake-to-mart")
-    wh = Warehouse.fresh(spark, work)
+    wh = Warehouse.under(spark, work)
     load_lake(spark, tables_dir, wh.readings, f"{work}/load_checkpoint", load_date or today(),
               glob=f"{READINGS}.parquet")
     return publish_models(spark, wh)
@@ -404,6 +401,6 @@ def feed_to_mart(
     work = work_dir or workspace.run_folder(spark, "feed-to-mart")
     lake = f"{work}/lake"
     feed.feed_to_lake(spark, tables_dir, work_dir=work)
-    wh = Warehouse.fresh(spark, work)
+    wh = Warehouse.under(spark, work)
     load_lake(spark, lake, wh.readings, f"{work}/load_checkpoint", load_date or today())
     return publish_models(spark, wh)

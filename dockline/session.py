@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
-
 # Bytes each scan split and each shuffle partition should hold.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
@@ -40,13 +38,3 @@ def settings_for(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": STATE_STORE_PROVIDER,
     }
-
-
-def build_session(app_name: str, settings: dict[str, str], master: str | None = None) -> SparkSession:
-    """A session with ``settings`` applied; ``master`` only for local runs."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    for key, value in settings.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()

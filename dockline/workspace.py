@@ -11,9 +11,11 @@ job has to delete anything.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -66,6 +68,22 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def namespace_of(label: str, work: str) -> str:
+    """The catalog namespace of a work folder: the same folder always finds its own tables."""
+    return f"{label}_{hashlib.sha256(work.encode()).hexdigest()[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds ``path``; any other failure, such as missing rights, is raised."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def run_token() -> str:
     """A short unique token for names that must not collide between runs."""
     return uuid.uuid4().hex[:10]

@@ -6,12 +6,8 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -61,31 +57,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="dockline-case-")
-
-
-def normalize(value):
-    """A comparable form of one cell: floats rounded, NaN and times made stable."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        if math.isinf(value):
-            return "inf" if value > 0 else "-inf"
-        return float(f"{value:.9g}")
-    if isinstance(value, Decimal):
-        return float(f"{float(value):.9g}")
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value).hex()
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def bag(rows) -> Counter:
-    """Rows as a multiset of normalized tuples."""
-    return Counter(tuple(normalize(v) for v in row) for row in rows)

@@ -22,7 +22,7 @@ from dockline.plans import charts
 from dockline.sources import csv
 from dockline.sources import tables
 
-from conftest import bag
+from row_bags import bag
 
 _INT = re.compile(r"^[+-]?[0-9]+$")
 _FLOAT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")

@@ -16,7 +16,7 @@ from dockline import schemas
 from dockline.functions import payloads
 from dockline.operators import snapshots
 
-from conftest import bag
+from row_bags import bag
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -253,3 +253,15 @@ def test_late_messages_match_brute_force(spark, bucket):
         if earlier and (max(earlier) - when).total_seconds() > 60:
             want[(partition, offset)] = round((max(earlier) - when).total_seconds(), 3)
     assert got == want and want
+
+
+def test_only_one_whole_object_parses(spark):
+    # A made-up payload, cut off at every place and followed by other text.
+    good = '{"total_count": 3, "results": [{"stationcode": "7", "capacity": "x"}]}'
+    bad = [good[:n] for n in range(len(good))] + [good + tail for tail in (" x", "}", ",{}", "," + good, "]")] + ["[" + good + "]"]
+    frame = spark.createDataFrame([(t,) for t in [good, f" {good}\n", *bad]], "text string")
+    deep = frame.select(payloads.parse_snapshot(F.col("text")).alias("s")).select("s.total_count", F.size("s.results").alias("n")).collect()
+    assert [tuple(r) for r in deep[:2]] == [(3, 1), (3, 1)]
+    assert all(r.total_count is None and (r.n is None or r.n < 0) for r in deep[2:])
+    shallow = frame.select(payloads.parse_shallow(F.col("text")).alias("s")).select("s.total_count", "s.results").collect()
+    assert shallow[0].total_count == "3" and all(r.total_count is None and r.results is None for r in shallow[2:])

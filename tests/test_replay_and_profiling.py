@@ -15,7 +15,7 @@ from dockline.operators import features, joins, profiling, snapshots
 from dockline.plans import charts, exercises, replay
 from dockline.sources import tables
 
-from conftest import bag
+from row_bags import bag
 
 
 def test_messages_flatten_back_to_readings(spark, odd_tables):
@@ -165,12 +165,17 @@ def test_join_strategies_differ_but_rows_agree(spark, odd_tables):
                                 "uid", "login", "email", "user_state"]
 
 
-def test_broadcast_falls_back_over_budget(spark, odd_tables):
+def test_broadcast_refuses_a_side_over_budget(spark, odd_tables):
     orders = tables.read_table(spark, odd_tables, "web_orders")
     users = tables.read_table(spark, odd_tables, "web_users")
-    joined = joins.broadcast_join(orders, users, "users_id", "uid", max_rows=10)
-    joined.collect()
-    assert "BroadcastHashJoin" not in _plan(joined)
+    with pytest.raises(ValueError, match="orders_users_join"):
+        joins.broadcast_join(orders, users, "users_id", "uid", max_rows=10)
+
+
+def test_disk_count_after_the_cached_count_is_on_disk(spark, odd_tables):
+    exercises.id_range_cached_count(spark, odd_tables)
+    plan = _plan(exercises.id_range_disk_count(spark, odd_tables))
+    assert "StorageLevel(disk, 1 replicas)" in plan and "memory" not in plan.split("StorageLevel")[1][:40]
 
 
 def test_cached_counts_read_the_copy(spark, odd_tables):

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from dockline import schemas
 from dockline.operators import snapshots, warehouse as wh_ops
-from dockline.plans import feed, warehouse
+from dockline.plans import feed, replay, warehouse
 from dockline.sources import messages
 from dockline.streaming import sinks
 
-from conftest import bag
+from row_bags import bag
 from test_payloads import GOOD_RECORD, messages_frame
 
 DAY1, DAY2 = dt.date(2026, 3, 20), dt.date(2026, 3, 21)
@@ -75,7 +75,7 @@ def test_lake_load_is_incremental(spark, scratch_dir):
         schemas.READING,
     )
     readings.coalesce(1).write.mode("append").parquet(lake)
-    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
     ck = os.path.join(scratch_dir, "load_ck")
     warehouse.load_lake(spark, lake, wh.readings, ck, DAY1)
     warehouse.load_lake(spark, lake, wh.readings, ck, DAY2)
@@ -90,7 +90,7 @@ def test_lake_load_is_incremental(spark, scratch_dir):
 
 
 def test_warehouse_table_is_commented_and_partitioned(spark, scratch_dir):
-    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.readings}").collect()
     comments = {r.col_name: r.comment for r in described}
     assert comments["stationcode"] == schemas.WAREHOUSE_COMMENTS["stationcode"]
@@ -131,7 +131,7 @@ def test_notification_load_each_file_once(spark, scratch_dir):
          tuple(base) + ("f3.parquet",)],
         ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.READING.fields) + ", lake_file string",
     )
-    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
     warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY1, scratch_dir + "/s1")
     assert spark.table(wh.readings).count() == 3
     warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY2, scratch_dir + "/s2")
@@ -199,7 +199,7 @@ def test_streamed_notifications_load_each_file_once(spark, scratch_dir):
         [tuple(base) + ("f1.parquet",), tuple(base) + ("f2.parquet",), tuple(base) + ("f2.parquet",)],
         ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.READING.fields) + ", lake_file string",
     )
-    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(incoming)
     query = warehouse.start_notification_loader(wh, stream, lake_rows, scratch_dir + "/ck", scratch_dir + "/stage",
                                                 load_date=DAY1, trigger=sinks.BACKFILL_TRIGGER)
@@ -216,16 +216,35 @@ def test_table_stream_restart_adds_nothing(spark, odd_tables, scratch_dir):
     assert again.count() == count == feed.flatten_snapshots(spark, odd_tables).count()
 
 
-def test_few_announced_files_are_pushed_into_the_scan(spark, small_tables):
+def test_announced_files_load_in_chunks(spark, small_tables, scratch_dir):
     lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
-    names = [r.lake_file for r in lake_rows.select("lake_file").distinct().limit(2).collect()]
-    files = spark.createDataFrame([(n,) for n in names], "lake_file string")
-    listed = warehouse.rows_of_files(lake_rows, files)
-    plan = listed._jdf.queryExecution().executedPlan().toString()
+    notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
+    whole = warehouse.Warehouse.under(spark, scratch_dir + "/whole")
+    warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1, scratch_dir + "/a")
+    chunked = warehouse.Warehouse.under(spark, scratch_dir + "/chunked")
+    for run in range(2):
+        warehouse.load_announced_files(spark, chunked, notices, lake_rows, DAY1, f"{scratch_dir}/b{run}", files_per_chunk=1)
+    assert spark.table(chunked.ledger).count() > 1
+    assert bag(spark.table(chunked.readings).collect()) == bag(spark.table(whole.readings).collect())
+    names = [r.lake_file for r in spark.table(whole.ledger).collect()]
+    plan = lake_rows.where(F.col("lake_file").isin(names))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(lake_file" in plan
-    joined = warehouse.rows_of_files(lake_rows, files, max_listed=1)
-    assert bag(listed.collect()) == bag(joined.collect())
-    assert listed.count() == lake_rows.where(F.col("lake_file").isin(names)).count() > 0
+
+
+def test_jobs_run_again_on_their_work_folder(spark, odd_tables, scratch_dir):
+    jobs = [warehouse.lake_to_warehouse, warehouse.lake_to_mart, warehouse.station_stats_mart, warehouse.notification_load,
+            warehouse.feed_to_mart, warehouse.incremental_station_mart, feed.readings_stream_to_table, replay.readings_to_messages]
+    for job in jobs:
+        work = f"{scratch_dir}/{job.__name__}"
+        first = bag(job(spark, odd_tables, work_dir=work).collect())
+        assert first and bag(job(spark, odd_tables, work_dir=work).collect()) == first, job.__name__
+
+
+def test_preview_records_every_batch(spark, odd_tables, capsys):
+    shown = feed.stream_console_preview(spark, odd_tables, rows=1).collect()
+    assert {r.view for r in shown} == {"raw", "parsed", "flattened"}
+    messages = spark.read.parquet(odd_tables + "/snapshot_messages.parquet").count()
+    assert sum(r.input_rows for r in shown if r.view == "raw") == messages
 
 
 def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
@@ -233,12 +252,12 @@ def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
 
     notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
     lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
-    batch_loaded = warehouse.Warehouse.fresh(spark, scratch_dir + "/a")
+    batch_loaded = warehouse.Warehouse.under(spark, scratch_dir + "/a")
     warehouse.load_announced_files(spark, batch_loaded, notices, lake_rows, DAY1, scratch_dir + "/s1")
     with pytest.raises(ValueError, match="batch-loaded rows"):
         warehouse.load_lake(spark, small_tables, batch_loaded.readings, scratch_dir + "/ck1", DAY1,
                             glob="station_readings.parquet")
-    stream_loaded = warehouse.Warehouse.fresh(spark, scratch_dir + "/b")
+    stream_loaded = warehouse.Warehouse.under(spark, scratch_dir + "/b")
     warehouse.load_lake(spark, small_tables, stream_loaded.readings, scratch_dir + "/ck2", DAY1,
                         glob="station_readings.parquet")
     warehouse.load_lake(spark, small_tables, stream_loaded.readings, scratch_dir + "/ck2", DAY2,
@@ -313,7 +332,7 @@ def test_incremental_mart_equals_full_rebuild(spark, scratch_dir):
     # Readings made up for the test, arriving in two lake files.
     first = [reading("1", "North", 5, 10), reading("1", "North", None, 3), reading("2", "South", None, None)]
     second = [reading("1", "North", 0, 15), reading("1", "North Gate", 9, 6), reading("3", "East", 1, None)]
-    wh = warehouse.Warehouse.fresh(spark, scratch_dir)
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
     ck = os.path.join(scratch_dir, "mart_ck")
     for rows in (first, second, []):
         if rows:
