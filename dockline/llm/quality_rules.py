@@ -71,7 +71,8 @@ def trigram_weights(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     Without any trusted text all weights are zero.
     """
     marks = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    marked = documents.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("trusted_id"), "left")
+    # Ids grow with the corpus, so they are never broadcast, however few they are now.
+    marked = documents.select("doc_id", "text").join(marks.hint("shuffle_merge"), F.col("doc_id") == F.col("trusted_id"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
