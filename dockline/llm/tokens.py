@@ -15,7 +15,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # before white space crosses these borders, and none looks beyond them.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Pieces a process remembers, and the longest of them in characters.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 700_000
 KNOWN_LENGTH = 40
 # Characters of text whose new pieces go through the tokenizer together.
 GROUP_LENGTH = 4_000_000
