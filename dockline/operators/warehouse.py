@@ -62,6 +62,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     return next(r.data_type for r in rows if r.col_name == "Location")
 
 
+def landing_folder(spark: SparkSession, table: str) -> str:
+    """Folder beside a table where rows of announced files wait for the table."""
+    return f"{table_location(spark, table).rstrip('/')}_landing"
+
+
 def has_stream_log(spark: SparkSession, table: str) -> bool:
     """True when a streaming file sink writes the table (it keeps a commit log there).
 

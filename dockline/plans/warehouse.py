@@ -3,7 +3,7 @@
 The lake is a folder of Parquet files written by the feed stream.  The loader
 reads it as a file stream with its own checkpoint, so each committed file is
 loaded exactly once however often the job runs.  A notification-driven load
-keeps a ledger of the files it has loaded instead.
+keeps a ledger of the files announced so far.
 """
 
 from __future__ import annotations
@@ -134,7 +134,8 @@ class Warehouse:
         self.readings = warehouse.create_warehouse(spark, namespace, "readings", location)
         self.staging = f"{namespace}.staging_bikes"
         self.mart = f"{namespace}.station_stats"
-        self.ledger = f"{namespace}.loaded_files"
+        self.ledger = f"{namespace}.announced_files"
+        self.landed = f"{namespace}.landed_chunks"
 
     @classmethod
     def under(cls, spark: SparkSession, work: str) -> "Warehouse":
@@ -161,6 +162,8 @@ def load_lake(
     belongs to this loader: readers list the files in its sink log, so batch
     inserts into the same table would not be seen.
     """
+    if workspace.path_exists(spark, warehouse.landing_folder(spark, table)):
+        raise ValueError(f"{table} is filled from notifications; give the lake loader its own table")
     if not warehouse.has_stream_log(spark, table) and spark.table(table).limit(1).count() > 0:
         raise ValueError(f"{table} already holds batch-loaded rows; give the lake loader its own table")
     trigger = trigger or sinks.BACKFILL_TRIGGER
@@ -199,33 +202,44 @@ def load_announced_files(
     notices: DataFrame,
     lake_rows: DataFrame,
     load_date: dt.date,
-    staging_dir: str,
     files_per_chunk: int = FILES_PER_CHUNK,
 ) -> None:
-    """Load the lake files that notifications announce, each file once.
+    """Load the lake files that notifications announce, each file exactly once.
 
     Undecodable notifications and objects that are not lake data load nothing.
-    Files already in the ledger are skipped, so repeated notifications, within
-    a run or across runs, never load a file twice.  ``lake_rows`` carries each
-    row's ``lake_file``.  The set of new files is written out before the load,
-    so the rows appended and the ledger entries come from the same set.
-
-    This loader appends with batch inserts, so its table must not also be fed
-    by ``load_lake``: a table written by a streaming sink shows only the
-    files in the sink's log.  Use one loader per table; mixing them raises.
+    ``lake_rows`` carries each row's ``lake_file``.  New files are entered in
+    the ledger in chunks, each chunk's rows are written to a landing folder of
+    its own, and a stream appends what has landed to the table.  A run that
+    fails at any point leaves no row behind twice: the next one rewrites the
+    chunks that had not landed, and the stream's log knows what the table has.
+
+    The table belongs to this loader, so ``load_lake`` must not feed it too.
     """
-    if warehouse.has_stream_log(spark, wh.readings):
-        raise ValueError(f"{wh.readings} is loaded by a stream; give the notification loader its own table")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.ledger} (lake_file STRING, ingest_date DATE) USING parquet")
+    landing = warehouse.landing_folder(spark, wh.readings)
+    if warehouse.has_stream_log(spark, wh.readings) and not spark.catalog.tableExists(wh.ledger):
+        raise ValueError(f"{wh.readings} is loaded by a lake stream; give the notification loader its own table")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.ledger} (lake_file STRING, ingest_date DATE, chunk STRING) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.landed} (chunk STRING) USING parquet")
     announced = warehouse.announced_lake_files(warehouse.decoded_notifications(notices), LAKE_PREFIX)
     new_files = announced.join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")
-    new_files.write.mode("overwrite").parquet(f"{staging_dir}/new_files")
-    pending = spark.read.parquet(f"{staging_dir}/new_files")
-    for names in name_chunks(pending, files_per_chunk):
-        listed = F.col("lake_file").isin(names)
-        warehouse.to_warehouse_rows(lake_rows.where(listed), load_date).write.insertInto(wh.readings)
-        loaded = pending.where(listed).select("lake_file", F.lit(load_date).cast("date").alias("ingest_date"))
-        loaded.write.insertInto(wh.ledger)
+    for names in name_chunks(new_files, files_per_chunk):
+        entries = spark.createDataFrame([(name, load_date, chunk) for chunk in [workspace.run_token()] for name in names],
+                                        "lake_file string, ingest_date date, chunk string")
+        # One file, so a chunk is entered whole or not at all.
+        entries.coalesce(1).write.insertInto(wh.ledger)
+
+    waiting = spark.table(wh.ledger).join(spark.table(wh.landed), "chunk", "left_anti")
+    for chunk, day in waiting.select("chunk", "ingest_date").distinct().collect():
+        names = [row.lake_file for row in spark.table(wh.ledger).where(F.col("chunk") == chunk).collect()]
+        rows = warehouse.to_warehouse_rows(lake_rows.where(F.col("lake_file").isin(names)), day)
+        rows.write.mode("overwrite").parquet(f"{landing}/{chunk}")
+        spark.createDataFrame([(chunk,)], "chunk string").coalesce(1).write.insertInto(wh.landed)
+
+    if workspace.path_exists(spark, landing):
+        reader = spark.readStream.schema(spark.table(wh.readings).schema).option("recursiveFileLookup", "true")
+        query = sinks.start_table_sink(reader.parquet(landing), wh.readings, f"{landing}_checkpoint", sinks.BACKFILL_TRIGGER,
+                                       partition_by=[schemas.INGEST_DATE])
+        sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
 
 
 def start_notification_loader(
@@ -233,7 +247,6 @@ def start_notification_loader(
     notices: DataFrame,
     lake_rows: DataFrame,
     checkpoint: str,
-    staging_root: str,
     load_date: dt.date | None = None,
     trigger: dict | None = None,
 ):
@@ -245,9 +258,7 @@ def start_notification_loader(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_announced_files(
-            batch.sparkSession, wh, batch, lake_rows, load_date or today(), f"{staging_root}/batch-{batch_id}"
-        )
+        load_announced_files(batch.sparkSession, wh, batch, lake_rows, load_date or today())
 
     writer = notices.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or sinks.LIVE_TRIGGER)).start()
@@ -268,7 +279,6 @@ def notification_load(
         tables.read_table(spark, tables_dir, NOTIFICATIONS),
         tables.read_table(spark, tables_dir, READINGS),
         load_date or today(),
-        f"{work}/staging",
     )
     return spark.table(wh.readings)
 

@@ -11,6 +11,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dockline import schemas
@@ -132,9 +134,9 @@ def test_notification_load_each_file_once(spark, scratch_dir):
         ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.READING.fields) + ", lake_file string",
     )
     wh = warehouse.Warehouse.under(spark, scratch_dir)
-    warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY1, scratch_dir + "/s1")
+    warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY1)
     assert spark.table(wh.readings).count() == 3
-    warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY2, scratch_dir + "/s2")
+    warehouse.load_announced_files(spark, wh, notices, lake_rows, DAY2)
     assert spark.table(wh.readings).count() == 3
     ledger = {r.lake_file for r in spark.table(wh.ledger).collect()}
     assert {"f1.parquet", "f2.parquet"} <= ledger and "f3.parquet" not in ledger
@@ -201,7 +203,7 @@ def test_streamed_notifications_load_each_file_once(spark, scratch_dir):
     )
     wh = warehouse.Warehouse.under(spark, scratch_dir)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(incoming)
-    query = warehouse.start_notification_loader(wh, stream, lake_rows, scratch_dir + "/ck", scratch_dir + "/stage",
+    query = warehouse.start_notification_loader(wh, stream, lake_rows, scratch_dir + "/ck",
                                                 load_date=DAY1, trigger=sinks.BACKFILL_TRIGGER)
     sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
     assert spark.table(wh.readings).count() == 3
@@ -220,10 +222,10 @@ def test_announced_files_load_in_chunks(spark, small_tables, scratch_dir):
     lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
     notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
     whole = warehouse.Warehouse.under(spark, scratch_dir + "/whole")
-    warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1, scratch_dir + "/a")
+    warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1)
     chunked = warehouse.Warehouse.under(spark, scratch_dir + "/chunked")
-    for run in range(2):
-        warehouse.load_announced_files(spark, chunked, notices, lake_rows, DAY1, f"{scratch_dir}/b{run}", files_per_chunk=1)
+    for _ in range(2):
+        warehouse.load_announced_files(spark, chunked, notices, lake_rows, DAY1, files_per_chunk=1)
     assert spark.table(chunked.ledger).count() > 1
     assert bag(spark.table(chunked.readings).collect()) == bag(spark.table(whole.readings).collect())
     names = [r.lake_file for r in spark.table(whole.ledger).collect()]
@@ -231,6 +233,35 @@ def test_announced_files_load_in_chunks(spark, small_tables, scratch_dir):
     assert "PushedFilters: [In(lake_file" in plan
 
 
+@pytest.mark.parametrize("step", ["announced_files", "landed_chunks", "readings"])
+def test_failed_notification_load_repeats_no_row(spark, odd_tables, scratch_dir, monkeypatch, step):
+    lake_rows = spark.read.parquet(odd_tables + "/station_readings.parquet")
+    notices = spark.read.parquet(odd_tables + "/file_notifications.parquet")
+    whole = warehouse.Warehouse.under(spark, scratch_dir + "/whole")
+    warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1)
+    broken = warehouse.Warehouse.under(spark, scratch_dir + "/broken")
+    insert, start = DataFrameWriter.insertInto, sinks.start_table_sink
+
+    def fail_after(write, table_at):
+        def run(*args, **kwargs):
+            done = write(*args, **kwargs)
+            if args[table_at].endswith(step):
+                if done is not None:
+                    done.awaitTermination()
+                raise RuntimeError("lost")
+            return done
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "insertInto", fail_after(insert, 1))
+        patch.setattr(sinks, "start_table_sink", fail_after(start, 1))
+        with pytest.raises(RuntimeError, match="lost"):
+            warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1, files_per_chunk=2)
+    for _ in range(2):
+        warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1, files_per_chunk=2)
+    assert bag(spark.table(broken.readings).collect()) == bag(spark.table(whole.readings).collect())
+
+
 def test_jobs_run_again_on_their_work_folder(spark, odd_tables, scratch_dir):
     jobs = [warehouse.lake_to_warehouse, warehouse.lake_to_mart, warehouse.station_stats_mart, warehouse.notification_load,
             warehouse.feed_to_mart, warehouse.incremental_station_mart, feed.readings_stream_to_table, replay.readings_to_messages]
@@ -248,13 +279,11 @@ def test_preview_records_every_batch(spark, odd_tables, capsys):
 
 
 def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
-    import pytest
-
     notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
     lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
     batch_loaded = warehouse.Warehouse.under(spark, scratch_dir + "/a")
-    warehouse.load_announced_files(spark, batch_loaded, notices, lake_rows, DAY1, scratch_dir + "/s1")
-    with pytest.raises(ValueError, match="batch-loaded rows"):
+    warehouse.load_announced_files(spark, batch_loaded, notices, lake_rows, DAY1)
+    with pytest.raises(ValueError, match="filled from notifications"):
         warehouse.load_lake(spark, small_tables, batch_loaded.readings, scratch_dir + "/ck1", DAY1,
                             glob="station_readings.parquet")
     stream_loaded = warehouse.Warehouse.under(spark, scratch_dir + "/b")
@@ -262,8 +291,8 @@ def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
                         glob="station_readings.parquet")
     warehouse.load_lake(spark, small_tables, stream_loaded.readings, scratch_dir + "/ck2", DAY2,
                         glob="station_readings.parquet")
-    with pytest.raises(ValueError, match="loaded by a stream"):
-        warehouse.load_announced_files(spark, stream_loaded, notices, lake_rows, DAY2, scratch_dir + "/s2")
+    with pytest.raises(ValueError, match="loaded by a lake stream"):
+        warehouse.load_announced_files(spark, stream_loaded, notices, lake_rows, DAY2)
 
 
 def test_stream_can_drop_redeliveries(spark, scratch_dir):
