@@ -104,15 +104,14 @@ def _stat_struct(position: int, name: str, numeric: bool, quartiles: bool, exact
             as_double = c.cast("double")
             aggs += [
                 _quartile_aggregate(name, exact).alias(f"{key}_q"),
-                F.count(F.when(F.isnan(as_double), 1)).alias(f"{key}_nan"),
+                F.count_if(F.isnan(as_double)).alias(f"{key}_nan"),
+                F.count_if(as_double == F.lit(float("inf"))).alias(f"{key}_inf"),
             ]
-            for i, label in enumerate(("p25", "p50", "p75")):
-                value = F.col(f"{key}_q")[i]
-                fields.append(
-                    F.when((F.col(f"{key}_nan") > 0) & (value == F.lit(float("inf"))), F.lit(float("nan")))
-                    .otherwise(value)
-                    .alias(label)
-                )
+            for i, (label, share) in enumerate(zip(("p25", "p50", "p75"), QUARTILES)):
+                value, nans = F.col(f"{key}_q")[i], F.col(f"{key}_nan")
+                # Among true infinities, the rank tells which of the two it is.
+                is_nan = (nans > 0) & ((F.col(f"{key}_inf") == 0) | (F.ceil(F.col(f"{key}_n") * share) > F.col(f"{key}_n") - nans))
+                fields.append(F.when((value == F.lit(float("inf"))) & is_nan, F.lit(float("nan"))).otherwise(value).alias(label))
         else:
             fields += [F.lit(None).cast("double").alias(p) for p in ("p25", "p50", "p75")]
     row = F.struct(F.lit(name).alias("column_name"), F.col(f"{key}_n").alias("count"), *fields)

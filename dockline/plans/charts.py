@@ -199,8 +199,9 @@ def chart_sql_on_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_sample_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS, work_dir: str | None = None) -> DataFrame:
     """Save the first ``n`` parsed rows, by file name and line number, as one headed CSV."""
     work = work_dir or workspace.run_folder(spark, "chart-sample")
-    parsed = csv.parse_csv_lines(_lines(spark, tables_dir), schemas.CHART_ENTRY, keep=("file_name", "line_number"))
-    sample = parsed.orderBy("file_name", "line_number").limit(n).drop("file_name", "line_number")
+    # Raw lines are cut to the first n, so only those are parsed.
+    first = _lines(spark, tables_dir).orderBy("file_name", "line_number").limit(n)
+    sample = csv.parse_csv_lines(first, schemas.CHART_ENTRY)
     csv.write_headed_csv(sample, f"{work}/sample", single_file=True)
     return csv.read_headed_csv(spark, f"{work}/sample", schemas.CHART_ENTRY)
 

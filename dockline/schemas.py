@@ -128,56 +128,15 @@ CHART_ENTRY_DDL = (
     "af_acousticness FLOAT, af_instrumentalness FLOAT, af_liveness FLOAT, af_valence FLOAT, "
     "af_tempo FLOAT, af_time_signature INT"
 )
-_DDL_TYPES = {
+_CHART_TYPES = {
     "INT": T.IntegerType(),
     "STRING": T.StringType(),
     "BOOLEAN": T.BooleanType(),
     "DATE": T.DateType(),
     "FLOAT": T.FloatType(),
-    "BIGINT": T.LongType(),
-    "DOUBLE": T.DoubleType(),
 }
-
-
-def _split_top_level(text: str) -> list[str]:
-    """Split on commas that are not inside ``<...>``."""
-    parts, depth, current = [], 0, []
-    for ch in text:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append("".join(current))
-            current = []
-        else:
-            current.append(ch)
-    parts.append("".join(current))
-    return [p.strip() for p in parts if p.strip()]
-
-
-def type_from_ddl(text: str) -> T.DataType:
-    """A Spark type from DDL type text: scalars, ``ARRAY<...>`` and ``MAP<..., ...>``."""
-    text = text.strip()
-    upper = text.upper()
-    if upper.startswith("ARRAY<") and upper.endswith(">"):
-        return T.ArrayType(type_from_ddl(text[6:-1]))
-    if upper.startswith("MAP<") and upper.endswith(">"):
-        key, value = _split_top_level(text[4:-1])
-        return T.MapType(type_from_ddl(key), type_from_ddl(value))
-    return _DDL_TYPES[upper]
-
-
-def struct_from_ddl(ddl: str) -> T.StructType:
-    """A StructType from ``name TYPE, ...`` text, without a running session."""
-    fields = []
-    for part in _split_top_level(ddl):
-        name, type_text = part.split(None, 1)
-        fields.append(T.StructField(name.strip("`"), type_from_ddl(type_text)))
-    return T.StructType(fields)
-
-
-CHART_ENTRY = struct_from_ddl(CHART_ENTRY_DDL)
+# Spark's own DDL parser needs a running session, which an import does not have.
+CHART_ENTRY = T.StructType([T.StructField(name, _CHART_TYPES[kind]) for name, kind in map(str.split, CHART_ENTRY_DDL.split(", "))])
 CHART_COLUMNS = [f.name for f in CHART_ENTRY.fields]
 
 # The same 28 positions, all read as text (SQL over the raw files).

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from dockline import schemas
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,7 +37,7 @@ def apply_ddl_schema(rows: DataFrame, ddl: str) -> DataFrame:
     declared type raises an error instead of being stored as null, whatever the
     session's ANSI setting.
     """
-    declared = schemas.struct_from_ddl(ddl)
+    declared = T.StructType.fromDDL(ddl)
     if len(declared.fields) != len(rows.columns):
         raise ValueError(f"schema has {len(declared.fields)} columns, rows have {len(rows.columns)}")
     columns = []

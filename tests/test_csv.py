@@ -11,6 +11,7 @@ import datetime as dt
 import math
 import os
 import re
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -221,13 +222,16 @@ def test_sql_directly_over_files(spark, scratch_dir):
     assert bag(got.collect()) == bag(python_scan(CASES, schemas.CHART_TEXT))
 
 
-def test_ddl_with_nested_types():
-    parsed = schemas.struct_from_ddl(
-        "Id INT, First STRING, Hits INT, Campaigns ARRAY<STRING>, geo MAP<STRING, DOUBLE>"
-    )
-    assert parsed.names == ["Id", "First", "Hits", "Campaigns", "geo"]
-    assert parsed["Campaigns"].dataType == T.ArrayType(T.StringType())
-    assert parsed["geo"].dataType == T.MapType(T.StringType(), T.DoubleType())
+def test_ddl_with_nested_types(spark):
+    rows = spark.createDataFrame([(1, "a", 2, ["x"], {"lon": 2.5}, "2026-03-02 00:00:00", "1.25")],
+                                 "a int, b string, c int, d array<string>, e map<string, double>, f string, g string")
+    typed = tables.apply_ddl_schema(rows, "Id INT, First STRING, Hits INT, Campaigns ARRAY<STRING>, geo MAP<STRING, DOUBLE>, "
+                                          "at TIMESTAMP, price DECIMAL(10, 2)")
+    assert typed.columns == ["Id", "First", "Hits", "Campaigns", "geo", "at", "price"]
+    assert typed.schema["Campaigns"].dataType == T.ArrayType(T.StringType())
+    assert typed.schema["geo"].dataType == T.MapType(T.StringType(), T.DoubleType())
+    row = typed.first()
+    assert row.geo == {"lon": 2.5} and row["at"].year == 2026 and row.price == Decimal("1.25")
 
 
 def _python_features(row):

@@ -88,6 +88,14 @@ def test_quartiles_place_nan_last(spark):
     assert row["count"] == 15 and math.isnan(row.mean) and math.isnan(row.max_number) and row.min_number == 0.0
 
 
+def test_quartiles_tell_infinity_from_nan(spark):
+    inf, nan = float("inf"), float("nan")
+    row = profiling.summary_columns(spark.createDataFrame([(inf,), (inf,), (inf,), (nan,)], "x double")).first()
+    assert (row.p25, row.p50, row.p75) == (inf, inf, inf)
+    row = profiling.summary_columns(spark.createDataFrame([(1.0,), (inf,), (nan,), (nan,)], "x double")).first()
+    assert (row.p25, row.p50) == (1.0, inf) and math.isnan(row.p75)
+
+
 def test_describe_edge_cases(spark):
     frame = spark.createDataFrame([(1, None, "b"), (None, None, "a")], "i int, f float, s string")
     rows = {r.column_name: r for r in profiling.describe_columns(frame).collect()}
