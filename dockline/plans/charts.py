@@ -246,7 +246,8 @@ def ingest_chart_folder(
 
     Files are taken at most ``files_per_batch`` per micro-batch; each batch
     replaces only the outputs of its own files (``destination/file_name=<base
-    name>/``).  The checkpoint records finished files, so a restart skips them.
+    name>/<base name>``).  The checkpoint records finished files, so a restart
+    skips them.
     The group size does not change the output.  Returns the rewritten rows,
     read back with their header and the schema.
     """
@@ -259,6 +260,7 @@ def ingest_chart_folder(
     query = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     query = query.trigger(**trigger).start()
     sinks.run_until_caught_up(query, trigger)
+    workspace.name_partition_files(spark, destination)
     return read_ingested(spark, destination)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -84,6 +85,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def name_partition_files(spark: SparkSession, folder: str, target: str | None = None) -> None:
+    """Name the data file of each ``column=value`` folder after the value.
+
+    Spark names its files itself, so this renames them where they lie, or moves
+    them into ``target``.  Each folder must hold one new file.  Works on any
+    file system that Spark can reach; only names pass through the driver.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if target:
+        files.mkdirs(path(target))
+    for status in files.globStatus(path(f"{folder}/*=*/part-*")) or []:
+        part = status.getPath()
+        value = unquote(part.getParent().getName().split("=", 1)[1])
+        named = path(path(target) if target else part.getParent(), value)
+        if not files.rename(part, named):
+            raise OSError(f"could not rename {part.toString()} to {named.toString()}")
+
+
 def run_token() -> str:
     """A short unique token for names that must not collide between runs."""
     return uuid.uuid4().hex[:10]

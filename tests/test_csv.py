@@ -199,6 +199,7 @@ def test_folder_ingest_by_groups(spark, scratch_dir, files_per_batch):
     got = charts.ingest_chart_folder(spark, source, out, ck, files_per_batch)
     assert got.columns[0] == "file_name"
     assert sorted(d for d in os.listdir(out) if d.startswith("file_name=")) == ["file_name=a.csv", "file_name=c.csv"]
+    assert [[f for f in os.listdir(f"{out}/file_name={name}") if not f.startswith(".")] for name in ("a.csv", "c.csv")] == [["a.csv"], ["c.csv"]]
     expected = [("a.csv",) + r for r in python_scan(sorted(c for c in CASES if c[0] == "a.csv"))]
     expected += [("c.csv",) + r for r in python_scan([("c.csv", 1, GOOD)])]
     assert comparable(got.collect()) == comparable([tuple(None if v == "" else v for v in r) for r in expected])
