@@ -295,6 +295,16 @@ def test_loaders_do_not_share_a_table(spark, small_tables, scratch_dir):
         warehouse.load_announced_files(spark, stream_loaded, notices, lake_rows, DAY2)
 
 
+def test_redeliveries_are_dropped_without_moving_payloads(spark, odd_tables):
+    sent = spark.read.parquet(odd_tables + "/snapshot_messages.parquet")
+    kept = snapshots.drop_redeliveries(sent)
+    assert kept.columns == sent.columns
+    assert bag(kept.collect()) == bag(sent.dropDuplicates(snapshots.MESSAGE_KEY).collect())
+    assert kept.count() < sent.count()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_stream_can_drop_redeliveries(spark, scratch_dir):
     incoming, lake, ck = (os.path.join(scratch_dir, p) for p in ("incoming", "lake", "ck"))
     now = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
