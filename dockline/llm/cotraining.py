@@ -4,7 +4,9 @@ One view is the text (hashed byte trigrams), the other what a crawler knows
 about the page: source, language, size and layout.  Each view has a logistic
 regression.  In every round each one labels the unlabelled documents it is
 surest of, and the other learns from them.  Held-out labels then calibrate the
-two scores and weigh them into one probability, which all documents get.
+two scores and weigh them into one probability, which all documents get.  Both
+classes count alike throughout, so a class that is rare among the labels is not
+drowned by the other.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dockline.sources.tables import read_table
 
 TEXT_FEATURES = 1 << 10
 NAME_FEATURES = 64
-# Bounds of the training sample, in documents.
+# Bounds of the training sample, in documents; each class fills up to half of the labelled ones.
 LABELLED = 6000
 UNLABELLED = 6000
 ROUNDS = 4
@@ -64,11 +66,10 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, balanced: bool = True, steps: int = 150) -> Logistic:
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> Logistic:
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.hstack([(x - mean) / scale, np.ones((len(x), 1), np.float32)]).astype(np.float32)
-        share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())) if balanced else np.full(len(y), 1 / len(y))
-        weight = share.astype(np.float32)
+        weight = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())).astype(np.float32)
         probe = np.ones(z.shape[1], np.float32)
         for _ in range(10):
             probe = z.T @ (weight * (z @ probe))
@@ -104,10 +105,12 @@ class QualityModel:
 def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
     """Train on rows with label 1 or 0, and on the unlabelled ones with -1.
 
-    Every fifth labelled row is held out for calibration.
+    Every fifth labelled row of each class is held out for calibration.  The
+    only row of a class serves both purposes.
     """
-    known = np.nonzero(labels >= 0)[0]
-    held, taught = known[::5], np.setdiff1d(known, known[::5])
+    classes = [np.nonzero(labels == label)[0] for label in (0, 1)]
+    held = np.concatenate([own[::5] for own in classes])
+    taught = np.concatenate([own if len(own) == 1 else np.setdiff1d(own, own[::5]) for own in classes])
     pool = np.nonzero(labels < 0)[0]
     guesses: list[dict[int, bool]] = [{}, {}]
     models = []
@@ -124,18 +127,21 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
             for rows, good in ((order[-HANDED_OVER * (turn + 1):], True), (order[:HANDED_OVER * (turn + 1)], False)):
                 other.update((int(pool[i]), good) for i in rows if (chance[i] if good else 1 - chance[i]) >= SURE)
     logits = np.stack([model.logit(view[held]) for model, view in zip(models, views)], axis=1)
-    return QualityModel(*models, Logistic.fit(logits, labels[held] == 1, penalty=1e-3, balanced=False))
+    return QualityModel(*models, Logistic.fit(logits, labels[held] == 1))
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded training sample: ``doc_id``, ``text``, ``source``, ``lang``, ``label`` (null if unknown).
 
-    The rows with the smallest hashes of their ids are taken, so reruns agree.
+    Labels are drawn per class, so a rare class is there with all it has.  The
+    rows with the smallest hashes of their ids are taken, so reruns agree.
     """
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    ids = documents.where("doc_id is not null").select("doc_id").distinct()
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label")).join(ids, "doc_id", "left_semi")
     spread = F.xxhash64("doc_id")
-    named = known.orderBy(spread, "doc_id").limit(LABELLED)
-    others = (documents.where("doc_id is not null").select("doc_id").distinct().join(known, "doc_id", "left_anti")
+    good, junk = (known.where(F.col("label") == label).orderBy(spread, "doc_id").limit(LABELLED // 2) for label in (1, 0))
+    named = good.union(junk)
+    others = (ids.join(known, "doc_id", "left_anti")
               .orderBy(spread, "doc_id").limit(UNLABELLED).select("doc_id", F.lit(None).cast("int").alias("label")))
     chosen = named.select("doc_id", F.col("label").cast("int").alias("label")).union(others).toDF("chosen_id", "label")
     return (documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
@@ -148,7 +154,7 @@ def _views(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on the training sample; None if either class has fewer than ten documents there."""
+    """Fit on the training sample; None if no document is labelled good, or none junk."""
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,7 +166,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel
     rows = training_rows(documents, labels).mapInPandas(features, "doc_id long, label int, text binary, page binary").toPandas()
     rows = rows.sort_values("doc_id")
     marks = rows["label"].to_numpy()
-    if min((marks == 0).sum(), (marks == 1).sum()) < 10:
+    if not {0, 1} <= set(marks):
         return None
     return co_train(tuple(np.stack([np.frombuffer(x, np.float32) for x in rows[name]]) for name in ("text", "page")), marks)
 
@@ -183,7 +189,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every document: ``doc_id``, ``score`` and ``kept`` (score of 0.5 or more).
 
     One row per input row.  Null texts count as empty, null sources and
-    languages as names of their own.  With too few labels everything is kept.
+    languages as names of their own.  Unless both classes have labels, everything is kept.
     """
     model = train_quality_model(documents, labels)
     return (documents.select("doc_id", quality_column(model, F.col("text"), F.col("source"), F.col("lang")).alias("score"))
