@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockline.llm.running import add_running_totals, hash_piece
+from dockline.llm.running import HASH_PIECES, add_running_totals, hash_piece
 from dockline.sources.tables import read_table
 from dockline.workspace import checkpoint_root
 
@@ -25,6 +25,8 @@ BLOCK_WORDS = 1024
 # The fractional part of the golden ratio, as a whole number of 2^-32.
 GOLDEN_STEP = 2654435769
 SLOTS_PER_PIECE = 1 << 16
+# Pieces that the documents of one size are cut into where a source is ordered by size.
+SIZE_PIECES = 16
 
 
 def word_count(text: Column) -> Column:
@@ -83,15 +85,15 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
 def document_streams(documents: DataFrame, with_rows: bool = False) -> DataFrame:
     """Each document's place in the shuffled word stream of its source.
 
-    Returns ``doc_id``, ``source``, ``size`` in words, ``place`` (rank in the
-    source) and ``start`` (words before it); with ``with_rows`` also the whole
-    input row as a struct ``row``.
+    Returns ``doc_id``, ``source``, ``size`` in words, ``piece`` (of the order),
+    ``place`` (rank in the source) and ``start`` (words before it); with
+    ``with_rows`` also the whole input row as a struct ``row``.
     """
     whole = [F.struct(*[documents[c] for c in documents.columns]).alias("row")] * with_rows
     rows = (documents.select("doc_id", "source", *whole, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
             .select("*", F.xxhash64("doc_id", "content").alias("order"), F.lit(1).alias("one"))
             .withColumn("piece", hash_piece("order")))
-    return add_running_totals(rows, ["source"], "piece", ["order", "doc_id", "size"], {"place": "one", "start": "size"}).drop("one", "piece", "order", "content")
+    return add_running_totals(rows, ["source"], "piece", ["order", "doc_id", "size"], {"place": "one", "start": "size"}).drop("one", "order", "content")
 
 
 def mix_sources(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -139,21 +141,53 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken")))
 
 
+def whole_documents(streams: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix in whole documents: ``source``, ``place`` and ``from``, one row per copy.
+
+    ``from`` counts the words that the source gives before the copy.  A source
+    is read in full as often as its target allows.  The next readings give the
+    documents that fit into the words still wanted: first in the order of the
+    stream, passing over those that are too long, and at last the shortest ones.
+    So a source stays short of its target by less than any document that came
+    fewer than ``max_repeats`` times.  One whose target is below its shortest
+    document gives that document.
+    """
+    shortest = streams.where("size > 0").groupBy("source").agg(F.min("size").alias("shortest")).withColumnRenamed("source", "of")
+    plan = (targets.where("target > 0").join(shortest, F.col("source").eqNullSafe(F.col("of")))
+            .select("of", "source_size", F.greatest(F.round("target").cast("long"), "shortest").alias("goal"))
+            .select("of", "source_size", F.expr("goal div source_size").alias("passes"), F.expr("goal % source_size").alias("wanted")))
+    read = streams.where("size > 0").join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
+    copies = (read.where("passes > 0").select("source", "place", "start", "source_size", F.explode(F.expr("sequence(0L, passes - 1)")).alias("pass"))
+              .select("source", "place", (F.col("pass") * F.col("source_size") + F.col("start")).alias("from")))
+    left = (read.where((F.col("passes") < max_repeats) & (F.col("size") <= F.col("wanted")))
+            .select("source", "piece", "place", "size", "wanted", (F.col("passes") * F.col("source_size")).alias("given"),
+                    F.explode(F.sequence("passes", F.lit(max_repeats - 1).cast("long"))).alias("pass")))
+    by_stream = F.col("pass") * HASH_PIECES + F.col("piece")
+    by_size = F.col("size") * SIZE_PIECES + F.floor(F.col("piece") * SIZE_PIECES / HASH_PIECES)
+    for part, order in ((by_stream, ["pass", "place"]), (by_stream, ["pass", "place"]), (by_size, ["size", "place", "pass"])):
+        fitting = left.where("size <= wanted").withColumn("part", part)
+        ranked = add_running_totals(fitting, ["source"], "part", order, {"before": "size"}).drop("part").checkpoint()
+        fits = F.col("before") + F.col("size") <= F.col("wanted")
+        copies = copies.union(ranked.where(fits).select("source", "place", F.col("given") + F.col("before")))
+        got = ranked.where(fits).groupBy("source").agg(F.sum("size").alias("got")).withColumnRenamed("source", "of")
+        left = (ranked.where(~fits).join(F.broadcast(got), F.col("source").eqNullSafe(F.col("of")))
+                .select("source", "piece", "place", "size", "pass", (F.col("wanted") - F.col("got")).alias("wanted"), (F.col("given") + F.col("got")).alias("given")))
+    return copies
+
+
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix as whole documents, with all their columns.
 
-    Each document comes as often as the mix takes its words, rounded to whole
-    times; those of which it takes less than half are left out.
+    Each source gives its target as closely as whole documents allow, see
+    ``whole_documents``.
     """
     checkpoint_root(documents.sparkSession)
     streams = document_streams(documents).checkpoint()
     targets = source_targets(streams).checkpoint()
-    times = (mix_sources(streams, targets).groupBy("source", "place").agg(F.sum("words").alias("words"))
-             .toDF("taken_source", "taken_place", "words"))
+    copies = whole_documents(streams, targets).toDF("taken_source", "taken_place", "from")
     rows = document_streams(documents, with_rows=True)
-    return (rows.join(times, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("place") == F.col("taken_place")))
-            .withColumn("times", F.round(F.col("words") / F.col("size")).cast("int")).where("times > 0")
-            .select("row", F.explode(F.sequence(F.lit(1), "times")).alias("time")).select("row.*"))
+    return (rows.join(copies, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("place") == F.col("taken_place")))
+            .select("row.*"))
 
 
 def mixed_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
