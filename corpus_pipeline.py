@@ -36,8 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences whose lengths are powers of two."""
-    return packing.pack_documents(docs, tokens.tokenizer_spec(packing.TOKENIZER))
+    """Token sequences whose lengths are powers of two, numbered bucket by bucket."""
+    path = f"{run_folder(spark, 'packing')}/pieces"
+    packing.pack_documents(docs, tokens.tokenizer_spec(packing.TOKENIZER)).write.parquet(path)
+    return packing.number_sequences(spark.read.parquet(path))
 
 
 STAGES = [

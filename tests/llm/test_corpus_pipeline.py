@@ -28,6 +28,9 @@ def test_decisions_of_every_stage_take_effect(spark, scratch_dir):
     copies = [(100 + i, texts[i], "en", "copies", 1) for i in range(10)]
     odd = [(200, None, None, None, None), (201, "", "en", "web", 0), (202, "too short", "en", "web", 9), (None, None, None, None, None), rows[7]]
     pieces = _run(spark, scratch_dir, rows + copies + odd).collect()
+    numbered = sorted(pieces, key=lambda piece: piece.sequence_id)
+    assert [piece.sequence_id for piece in numbered] == list(range(len(pieces))) and not any(piece.offset for piece in pieces)
+    assert [piece.length for piece in numbered] == sorted((piece.length for piece in pieces), reverse=True)
     found = {}
     for piece in pieces:
         assert len(piece.ids) == 4 * piece.length and piece.length & (piece.length - 1) == 0
