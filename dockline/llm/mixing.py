@@ -96,6 +96,14 @@ def document_streams(documents: DataFrame, with_rows: bool = False) -> DataFrame
     return add_running_totals(rows, ["source"], "piece", ["order", "doc_id", "size"], {"place": "one", "start": "size"}).drop("one", "order", "content")
 
 
+def source_blocks(targets: DataFrame, slots: DataFrame) -> DataFrame:
+    """Words that a source gives in all and per slot: ``from_source``, ``source_size``, ``goal``, ``block``."""
+    turns = slots.groupBy("source").agg(F.count("*").alias("turns")).withColumnRenamed("source", "from_source")
+    return (targets.where("target > 0").join(turns, F.col("source").eqNullSafe(F.col("from_source")))
+            .select("from_source", "source_size", F.round("target").cast("long").alias("goal"), "turns")
+            .withColumn("block", F.ceil(F.greatest("goal", F.lit(1)) / F.col("turns"))).drop("turns"))
+
+
 def mix_sources(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as pieces of documents: ``slot``, ``source``, ``place``, ``pass``, ``first_word``, ``words``.
 
@@ -103,10 +111,7 @@ def mix_sources(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK
     gives its target, rounded to a word.
     """
     slots = slot_schedule(targets, block_words)
-    turns = slots.groupBy("source").agg(F.count("*").alias("turns")).withColumnRenamed("source", "from_source")
-    plan = (targets.where("target > 0").join(turns, F.col("source").eqNullSafe(F.col("from_source")))
-            .select("from_source", "source_size", F.round("target").cast("long").alias("goal"), "turns")
-            .withColumn("block", F.ceil(F.greatest("goal", F.lit(1)) / F.col("turns"))))
+    plan = source_blocks(targets, slots)
     passes = F.explode(F.expr("sequence(0L, (goal - 1) div source_size)")).alias("pass")
     read = (streams.where("size > 0").join(F.broadcast(plan.where("goal > 0").withColumnRenamed("source_size", "words_of")),
                                               F.col("source").eqNullSafe(F.col("from_source")))
@@ -127,18 +132,19 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """How much of every document the mix takes.
 
     Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``,
-    ``target`` (of its source) and ``taken`` (words, repeats counted).  Null
+    ``target`` (of its source), ``taken`` (words, repeats counted) and
+    ``first_slot`` (where the schedule first takes it, null if never).  Null
     and wordless texts have size 0 and are never taken.  A null source is a
     source like any other, the last one.  Other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     streams = document_streams(documents).checkpoint()
     targets = source_targets(streams).checkpoint()
-    taken = (mix_sources(streams, targets).groupBy("source", "place").agg(F.sum("words").alias("words"))
-             .toDF("taken_source", "taken_place", "words"))
+    taken = (mix_sources(streams, targets).groupBy("source", "place").agg(F.sum("words").alias("words"), F.min("slot").alias("first_slot"))
+             .toDF("taken_source", "taken_place", "words", "first_slot"))
     known = streams.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     return (known.join(taken, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("place") == F.col("taken_place")), "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def whole_documents(streams: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -176,18 +182,24 @@ def whole_documents(streams: DataFrame, targets: DataFrame, max_repeats: int = M
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mix as whole documents, with all their columns.
+    """The mix as whole documents, with all their columns, in training order.
 
     Each source gives its target as closely as whole documents allow, see
-    ``whole_documents``.
+    ``whole_documents``.  A document stands at the slot that takes its first
+    word, so every stretch of the result comes close to the target weights.
     """
     checkpoint_root(documents.sparkSession)
     streams = document_streams(documents).checkpoint()
     targets = source_targets(streams).checkpoint()
-    copies = whole_documents(streams, targets).toDF("taken_source", "taken_place", "from")
+    slots = slot_schedule(targets)
+    copies = (whole_documents(streams, targets).toDF("taken_source", "taken_place", "from")
+              .join(F.broadcast(source_blocks(targets, slots)), F.col("taken_source").eqNullSafe(F.col("from_source")))
+              .select("taken_source", "taken_place", "from", F.expr("from div block").alias("nth"))
+              .join(slots.toDF("slot", "of", "turn"), F.col("taken_source").eqNullSafe(F.col("of")) & (F.col("nth") == F.col("turn")))
+              .select("taken_source", "taken_place", "from", "slot").checkpoint())
     rows = document_streams(documents, with_rows=True)
     return (rows.join(copies, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("place") == F.col("taken_place")))
-            .select("row.*"))
+            .orderBy("slot", "from").select("row.*"))
 
 
 def mixed_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
