@@ -34,7 +34,7 @@ MARKS = bytes(10 if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c f
 # Stored after each piece, so that nothing is adjacent across it.
 PIECE_END = b""
 # Words that a task works on at once.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
 # Bits of the filter that tells tasks which phrases are frequent.
 FILTER_BITS = 1 << 25
 
@@ -135,10 +135,15 @@ def phrase_counts(occurrences: DataFrame, length: int, shorter: np.ndarray | Non
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch.column(0).unique():
-                words = batch.filter(pc.equal(batch.column(0), lang)).column(1).flatten()
-                for start in range(0, len(words) - length + 1, chunk_words):
-                    yield count_chunk(lang.as_py(), words.slice(start, chunk_words + length - 1))
+            ends, row = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()), 0
+            while row < len(ends):
+                # As many documents as fit a chunk; a longer one is cut below.
+                after = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + chunk_words, "right")))
+                part, row = batch.slice(row, after - row), after
+                for lang in part.column(0).unique():
+                    words = part.filter(pc.equal(part.column(0), lang)).column(1).flatten()
+                    for start in range(0, len(words) - length + 1, chunk_words):
+                        yield count_chunk(lang.as_py(), words.slice(start, chunk_words + length - 1))
 
     counted = occurrences.select("lang", "words").mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
