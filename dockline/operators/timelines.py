@@ -1,4 +1,4 @@
-"""Readings of a station in time order: unbroken runs, shortages and names.
+"""Readings of a station in time order: unbroken runs, shortages, flows and names.
 
 Readings arrive in any order and more than once, so every step here goes by
 their own timestamps.  Windows run inside one day of one station first, and
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+HOUR_MICROS = 3_600_000_000
 
 
 def utc_day(timestamp: Column) -> Column:
@@ -57,6 +58,54 @@ def station_shortages(readings: DataFrame) -> DataFrame:
         "stationcode", "kind", "started_at", "ended_at", "observations", seconds.alias("seconds"))
 
 
+def bike_flows(readings: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC hour, from the changes between its counts.
+
+    A timestamp counts once, with its largest number of bikes.  A change belongs
+    to the hour of the later count; hours with a count but no change have zeros.
+    """
+    known = readings.where(F.col("stationcode").isNotNull() & F.col("numbikesavailable").isNotNull())
+    counts = known.groupBy("stationcode", "timestamp").agg(F.max("numbikesavailable").cast("long").alias("bikes"))
+    counts = counts.withColumn("day", utc_day(F.col("timestamp")))
+    in_day = F.lag("bikes").over(Window.partitionBy("stationcode", "day").orderBy("timestamp"))
+    inside = counts.select("stationcode", "timestamp", (F.col("bikes") - in_day).alias("change"))
+    # What changed between one day's last count and the next one's first.
+    days = counts.groupBy("stationcode", "day").agg(F.min(F.struct("timestamp", "bikes")).alias("first"), F.max(F.struct("timestamp", "bikes")).alias("last"))
+    overnight = F.lag("last.bikes").over(Window.partitionBy("stationcode").orderBy("day"))
+    between = days.select("stationcode", F.col("first.timestamp").alias("timestamp"), (F.col("first.bikes") - overnight).alias("change"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return inside.unionByName(between).groupBy("stationcode", hour.alias("hour_start")).agg(
+        F.coalesce(F.sum(F.when(F.col("change") < 0, -F.col("change"))), F.lit(0)).alias("taken"),
+        F.coalesce(F.sum(F.when(F.col("change") > 0, F.col("change"))), F.lit(0)).alias("returned"))
+
+
+def district_fleet(readings: DataFrame) -> DataFrame:
+    """Stations, bikes and free docks of each district at every full UTC hour.
+
+    A station counts with its newest reading until then, however old; of several at
+    one timestamp, the smallest by district and counts.  A station adds to its
+    district when such a reading begins to hold and leaves it when the next one
+    does, so only these changes are summed up over the hours.
+    """
+    counts = ["numbikesavailable", "numdocksavailable"]
+    known = readings.dropna(subset=["stationcode", "nom_arrondissement_communes", *counts])
+    last_hour = known.agg(F.floor(F.unix_micros(F.max("timestamp")) / HOUR_MICROS)).first()[0]
+    reading = F.struct((-F.unix_micros("timestamp")).alias("age"), F.col("nom_arrondissement_communes").alias("district"), *counts)
+    holding = known.groupBy("stationcode", F.ceil(F.unix_micros("timestamp") / HOUR_MICROS).alias("hour")).agg(F.min(reading).alias("r"))
+    until = F.lead("hour").over(Window.partitionBy("stationcode").orderBy("hour"))
+    spans = holding.select("hour", until.alias("until"), "r.district", F.lit(1).alias("stations"), *[F.col(f"r.{c}").alias(c) for c in counts])
+    values = ["stations", *counts]
+    steps = F.array(F.struct("hour", *values), F.struct(F.col("until").alias("hour"), *[(-F.col(c)).alias(c) for c in values]))
+    changes = spans.select("district", F.inline(steps)).where(F.col("hour") <= F.lit(last_hour))
+    changes = changes.groupBy("district", "hour").agg(*[F.sum(c).alias(c) for c in values])
+    so_far = Window.partitionBy("district").orderBy("hour")
+    levels = changes.select("district", "hour", F.coalesce(F.lead("hour").over(so_far) - 1, F.lit(last_hour)).alias("until"),
+                            *[F.sum(c).over(so_far).alias(c) for c in values]).where("stations > 0")
+    hours = levels.select(F.explode(F.sequence("hour", "until")).alias("hour"), "district", *values)
+    return hours.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "district", "stations",
+                        F.col("numbikesavailable").alias("bikes"), F.col("numdocksavailable").alias("docks"))
+
+
 def name_observations(readings: DataFrame) -> DataFrame:
     """The name of each station at each timestamp; of several, the last in code-point order."""
     named = readings.where(F.col("stationcode").isNotNull() & F.col("name").isNotNull())

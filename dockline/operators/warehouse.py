@@ -16,17 +16,17 @@ from dockline import schemas, workspace
 from dockline.functions import notifications
 
 
-def warehouse_columns(readings: DataFrame, load_date: dt.date) -> list[Column]:
+def warehouse_columns(readings: DataFrame, load_date: dt.date | Column) -> list[Column]:
     """Lake columns in lake order, the counts as BIGINT, then ``ingest_date``."""
     columns = []
     for name in schemas.READING_COLUMNS:
         col = F.col(name)
         columns.append((col.cast("bigint") if name in schemas.WIDENED_COLUMNS else col).alias(name))
-    columns.append(F.lit(load_date).cast("date").alias(schemas.INGEST_DATE))
+    columns.append((load_date if isinstance(load_date, Column) else F.lit(load_date)).cast("date").alias(schemas.INGEST_DATE))
     return columns
 
 
-def to_warehouse_rows(readings: DataFrame, load_date: dt.date) -> DataFrame:
+def to_warehouse_rows(readings: DataFrame, load_date: dt.date | Column) -> DataFrame:
     """Readings in warehouse shape for one load day."""
     return readings.select(*warehouse_columns(readings, load_date))
 
@@ -99,8 +99,8 @@ def data_file_uris(decoded: DataFrame) -> DataFrame:
     return kept.select("message_id", notifications.object_uri(F.col("bucket"), F.col("name")).alias("uri"))
 
 
-def announced_lake_files(decoded: DataFrame, lake_prefix: str) -> DataFrame:
-    """Distinct lake file names announced by data-file notifications.
+def first_announcements(decoded: DataFrame, lake_prefix: str) -> DataFrame:
+    """Lake file names announced by data-file notifications, with the time of the first (``announced_at``).
 
     The name under ``lake_prefix`` is the lake file's base name.  Checksum and
     export objects also pass the data-file test; they simply match no lake
@@ -110,4 +110,17 @@ def announced_lake_files(decoded: DataFrame, lake_prefix: str) -> DataFrame:
     stripped = F.when(
         F.col("name").startswith(lake_prefix), F.substring(F.col("name"), len(lake_prefix) + 1, 1 << 30)
     )
-    return kept.select(stripped.alias("lake_file")).where(F.col("lake_file").isNotNull()).distinct()
+    named = kept.select(stripped.alias("lake_file"), "publish_time").where(F.col("lake_file").isNotNull())
+    return named.groupBy("lake_file").agg(F.min("publish_time").alias("announced_at"))
+
+
+def file_deliveries(lake_rows: DataFrame, announcements: DataFrame) -> DataFrame:
+    """How each lake file was delivered: its readings, its announcement and how long that took.
+
+    ``delay_seconds`` runs from the file's newest reading; a file without an
+    announcement is ``recovered``.
+    """
+    files = lake_rows.groupBy("lake_file").agg(F.count("*").alias("readings"), F.max("timestamp").alias("newest"))
+    delay = (F.unix_micros("announced_at") - F.unix_micros("newest")) / 1_000_000.0
+    return files.join(announcements, "lake_file", "left").select(
+        "lake_file", "readings", "announced_at", delay.alias("delay_seconds"), F.col("announced_at").isNull().alias("recovered"))

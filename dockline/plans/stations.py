@@ -54,6 +54,35 @@ SELECT stationcode, kind, started_at, CASE WHEN isfinite(next_at) THEN next_at E
 FROM spells
 """
 
+STATION_BIKE_FLOWS_SQL = """
+WITH counts AS (
+  SELECT stationcode, "timestamp", max(numbikesavailable) AS bikes FROM station_readings
+  WHERE stationcode IS NOT NULL AND numbikesavailable IS NOT NULL GROUP BY ALL
+), changes AS (
+  SELECT stationcode, date_trunc('hour', "timestamp") AS hour_start,
+         coalesce(bikes - lag(bikes) OVER (PARTITION BY stationcode ORDER BY "timestamp"), 0) AS change FROM counts
+)
+SELECT stationcode, hour_start, CAST(sum(greatest(-change, 0)) AS BIGINT) AS taken, CAST(sum(greatest(change, 0)) AS BIGINT) AS returned
+FROM changes GROUP BY ALL
+"""
+
+DISTRICT_FLEET_HOURLY_SQL = """
+WITH known AS (
+  SELECT stationcode, "timestamp", nom_arrondissement_communes AS district, numbikesavailable AS bikes, numdocksavailable AS docks
+  FROM station_readings
+  WHERE stationcode IS NOT NULL AND nom_arrondissement_communes IS NOT NULL
+    AND numbikesavailable IS NOT NULL AND numdocksavailable IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, "timestamp" ORDER BY district, bikes, docks) = 1
+), hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min("timestamp") + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND), max("timestamp"), INTERVAL 1 HOUR)) AS hour
+  FROM known
+), codes AS (SELECT DISTINCT stationcode FROM known)
+SELECT hour, district, count(*) AS stations, CAST(sum(bikes) AS BIGINT) AS bikes, CAST(sum(docks) AS BIGINT) AS docks
+FROM (SELECT hour, stationcode FROM hours CROSS JOIN codes) h
+ASOF JOIN known k ON h.stationcode = k.stationcode AND h.hour >= k."timestamp"
+GROUP BY hour, district
+"""
+
 STATION_PLACES_SQL = """
 SELECT stationcode, logitude AS lon, latitude AS lat FROM station_readings
 WHERE stationcode IS NOT NULL AND logitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
@@ -82,6 +111,16 @@ def station_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.station_shortages(_readings(spark, tables_dir))
 
 
+def station_bike_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes that riders took from and returned to every station in each hour."""
+    return timelines.bike_flows(_readings(spark, tables_dir))
+
+
+def district_fleet_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks of every district at each full hour, from each station's last known reading."""
+    return timelines.district_fleet(_readings(spark, tables_dir))
+
+
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other stations of every station, by great-circle distance."""
     return neighbours.nearest_stations(neighbours.station_places(_readings(spark, tables_dir)))

@@ -9,14 +9,12 @@ keeps a ledger of the files announced so far.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline import schemas, workspace
-from dockline.operators import models, warehouse
+from dockline.operators import models, timelines, warehouse
 from dockline.plans import feed
 from dockline.sources import tables
 from dockline.streaming import sinks
@@ -30,11 +28,12 @@ LAKE_PREFIX = "bikes/"
 # Upper bound on lake files per micro-batch of a backfill load.
 MAX_FILES_PER_LOAD_BATCH = 1000
 
-# New files are loaded in chunks of this many names.  Each chunk's names go into
-# the scan's filter, so Parquet skips every other row group.
-FILES_PER_CHUNK = 10_000
+# Up to this many names of new files go into the filter of the lake scan.
+FILTERED_NAMES = 10_000
 
 
+WAREHOUSE_RUN = "run_date date, new_files bigint, new_readings bigint, warehouse_readings bigint, mart_rows bigint"
+
 # DuckDB SQL, over the tables as views, that states what the jobs below return.
 DECODED_NOTIFICATIONS_SQL = """
 SELECT message_id, publish_time, event_type,
@@ -72,6 +71,35 @@ WHERE lake_file IN (
 )
 """
 
+# Each file belongs to the first day that announces it.
+STANDING_WAREHOUSE_RUNS_SQL = f"""
+WITH notices AS (
+  SELECT CAST(publish_time AS DATE) AS run_date, substr(name, 7) AS lake_file FROM ({DECODED_NOTIFICATIONS_SQL})
+  WHERE contains(name, 'parquet') AND starts_with(name, 'bikes/')
+), files AS (SELECT lake_file, min(run_date) AS run_date FROM notices GROUP BY ALL),
+loaded AS (SELECT * FROM station_readings JOIN files USING (lake_file)),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(publish_time AS DATE)), max(CAST(publish_time AS DATE)), INTERVAL 1 DAY)) AS DATE) AS run_date
+  FROM file_notifications
+)
+SELECT run_date,
+       (SELECT count(DISTINCT lake_file) FROM loaded l WHERE l.run_date = d.run_date) AS new_files,
+       (SELECT count(*) FROM loaded l WHERE l.run_date = d.run_date) AS new_readings,
+       (SELECT count(*) FROM loaded l WHERE l.run_date <= d.run_date) AS warehouse_readings,
+       (SELECT count(DISTINCT (stationcode, name)) FROM loaded l WHERE l.run_date <= d.run_date) AS mart_rows
+FROM days d
+"""
+
+WAREHOUSE_RECOVERY_SQL = f"""
+WITH announced AS (
+  SELECT substr(name, 7) AS lake_file, min(publish_time) AS announced_at FROM ({DECODED_NOTIFICATIONS_SQL})
+  WHERE contains(name, 'parquet') AND starts_with(name, 'bikes/') GROUP BY ALL
+), files AS (SELECT lake_file, count(*) AS readings, max("timestamp") AS newest FROM station_readings GROUP BY ALL)
+SELECT lake_file, readings, announced_at, (epoch_us(announced_at) - epoch_us(newest)) / 1000000.0 AS delay_seconds,
+       announced_at IS NULL AS recovered
+FROM files LEFT JOIN announced USING (lake_file)
+"""
+
 STAGING_READINGS_SQL = """
 SELECT stationcode AS station_id, name AS station_name, CAST(capacity AS BIGINT) AS capacity,
        CAST(numdocksavailable AS BIGINT) AS number_of_available_docks,
@@ -135,7 +163,7 @@ class Warehouse:
         self.staging = f"{namespace}.staging_bikes"
         self.mart = f"{namespace}.station_stats"
         self.ledger = f"{namespace}.announced_files"
-        self.landed = f"{namespace}.landed_chunks"
+        self.landed = f"{namespace}.landed_loads"
 
     @classmethod
     def under(cls, spark: SparkSession, work: str) -> "Warehouse":
@@ -189,11 +217,49 @@ def lake_to_warehouse(
     return spark.table(wh.readings)
 
 
-def name_chunks(files: DataFrame, size: int = FILES_PER_CHUNK) -> Iterator[list[str]]:
-    """The names in ``lake_file``, ``size`` at a time; the driver holds one chunk and one partition."""
-    names = (row.lake_file for row in files.select("lake_file").toLocalIterator())
-    while chunk := list(islice(names, size)):
-        yield chunk
+def load_new_files(
+    spark: SparkSession,
+    wh: Warehouse,
+    files: DataFrame,
+    lake_rows: DataFrame,
+    load_date: dt.date,
+    filtered_names: int = FILTERED_NAMES,
+) -> None:
+    """Load those of ``files`` (a column ``lake_file``) that the warehouse does not have yet, each exactly once.
+
+    ``lake_rows`` carries each row's ``lake_file``.  New files are entered in the
+    ledger as one load.  The rows of all loads that wait are written to a
+    landing folder in one pass over the lake and then moved into the table.
+    A run that fails at any point leaves no row behind twice: the next one
+    rewrites loads that had not landed and moves the files that are left.
+    Up to ``filtered_names`` names also go into the scan's filter, so Parquet
+    skips every other row group.
+
+    The table belongs to this loader, so ``load_lake`` must not feed it too.
+    """
+    if warehouse.has_stream_log(spark, wh.readings):
+        raise ValueError(f"{wh.readings} is loaded by a lake stream; give the notification loader its own table")
+    landing = warehouse.landing_folder(spark, wh.readings)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.ledger} (lake_file STRING, ingest_date DATE, load STRING) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.landed} (load STRING) USING parquet")
+    new = files.select("lake_file").distinct().join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")
+    # One file, so a load is entered whole or not at all.
+    new.select("lake_file", F.lit(load_date).alias("ingest_date"), F.lit(workspace.run_token()).alias("load")).coalesce(1).write.insertInto(wh.ledger)
+
+    waiting = spark.table(wh.ledger).join(spark.table(wh.landed), "load", "left_anti")
+    names = [row.lake_file for row in waiting.select("lake_file").limit(filtered_names + 1).collect()]
+    if names:
+        lake = lake_rows.where(F.col("lake_file").isin(names)) if len(names) <= filtered_names else lake_rows
+        marked = lake.join(waiting.withColumnRenamed(schemas.INGEST_DATE, "load_date"), "lake_file")
+        rows = marked.select("load", *warehouse.warehouse_columns(marked, F.col("load_date")))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("load", schemas.INGEST_DATE).parquet(landing)
+        waiting.select("load").distinct().coalesce(1).write.insertInto(wh.landed)
+    for partition in workspace.landed_partitions(spark, landing):
+        column, day = partition.split("=")
+        spark.sql(f"ALTER TABLE {wh.readings} ADD IF NOT EXISTS PARTITION ({column} = DATE'{day}')")
+    workspace.move_landed_files(spark, landing, warehouse.table_location(spark, wh.readings))
+    spark.catalog.refreshTable(wh.readings)
 
 
 def load_announced_files(
@@ -202,44 +268,14 @@ def load_announced_files(
     notices: DataFrame,
     lake_rows: DataFrame,
     load_date: dt.date,
-    files_per_chunk: int = FILES_PER_CHUNK,
+    filtered_names: int = FILTERED_NAMES,
 ) -> None:
     """Load the lake files that notifications announce, each file exactly once.
 
     Undecodable notifications and objects that are not lake data load nothing.
-    ``lake_rows`` carries each row's ``lake_file``.  New files are entered in
-    the ledger in chunks, each chunk's rows are written to a landing folder of
-    its own, and a stream appends what has landed to the table.  A run that
-    fails at any point leaves no row behind twice: the next one rewrites the
-    chunks that had not landed, and the stream's log knows what the table has.
-
-    The table belongs to this loader, so ``load_lake`` must not feed it too.
     """
-    landing = warehouse.landing_folder(spark, wh.readings)
-    if warehouse.has_stream_log(spark, wh.readings) and not spark.catalog.tableExists(wh.ledger):
-        raise ValueError(f"{wh.readings} is loaded by a lake stream; give the notification loader its own table")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.ledger} (lake_file STRING, ingest_date DATE, chunk STRING) USING parquet")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.landed} (chunk STRING) USING parquet")
-    announced = warehouse.announced_lake_files(warehouse.decoded_notifications(notices), LAKE_PREFIX)
-    new_files = announced.join(spark.table(wh.ledger).select("lake_file"), "lake_file", "left_anti")
-    for names in name_chunks(new_files, files_per_chunk):
-        entries = spark.createDataFrame([(name, load_date, chunk) for chunk in [workspace.run_token()] for name in names],
-                                        "lake_file string, ingest_date date, chunk string")
-        # One file, so a chunk is entered whole or not at all.
-        entries.coalesce(1).write.insertInto(wh.ledger)
-
-    waiting = spark.table(wh.ledger).join(spark.table(wh.landed), "chunk", "left_anti")
-    for chunk, day in waiting.select("chunk", "ingest_date").distinct().collect():
-        names = [row.lake_file for row in spark.table(wh.ledger).where(F.col("chunk") == chunk).collect()]
-        rows = warehouse.to_warehouse_rows(lake_rows.where(F.col("lake_file").isin(names)), day)
-        rows.write.mode("overwrite").parquet(f"{landing}/{chunk}")
-        spark.createDataFrame([(chunk,)], "chunk string").coalesce(1).write.insertInto(wh.landed)
-
-    if workspace.path_exists(spark, landing):
-        reader = spark.readStream.schema(spark.table(wh.readings).schema).option("recursiveFileLookup", "true")
-        query = sinks.start_table_sink(reader.parquet(landing), wh.readings, f"{landing}_checkpoint", sinks.BACKFILL_TRIGGER,
-                                       partition_by=[schemas.INGEST_DATE])
-        sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+    announced = warehouse.first_announcements(warehouse.decoded_notifications(notices), LAKE_PREFIX)
+    load_new_files(spark, wh, announced, lake_rows, load_date, filtered_names)
 
 
 def start_notification_loader(
@@ -264,6 +300,35 @@ def start_notification_loader(
     return writer.trigger(**(trigger or sinks.LIVE_TRIGGER)).start()
 
 
+def warehouse_recovery(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None, work_dir: str | None = None) -> DataFrame:
+    """Load the lake files that no notification announced, and report how every file was delivered.
+
+    They enter the same ledger as announced files, so a notification that comes
+    later does not load them again.
+    """
+    work = work_dir or workspace.run_folder(spark, "warehouse-recovery")
+    notification_load(spark, tables_dir, load_date, work)
+    lake_rows = tables.read_table(spark, tables_dir, READINGS)
+    announcements = warehouse.first_announcements(decoded_notifications(spark, tables_dir), LAKE_PREFIX)
+    missed = lake_rows.select("lake_file").distinct().join(announcements, "lake_file", "left_anti")
+    load_new_files(spark, Warehouse.under(spark, work), missed, lake_rows, load_date or today())
+    return warehouse.file_deliveries(lake_rows, announcements)
+
+
+def warehouse_run(spark: SparkSession, wh: Warehouse, notices: DataFrame, lake_rows: DataFrame, run_date: dt.date) -> tuple:
+    """One day's run: load what ``notices`` announce and rebuild the mart.
+
+    Returns the day, the files and readings that the warehouse has from it, all
+    its readings, and the mart's rows.
+    """
+    load_announced_files(spark, wh, notices, lake_rows, run_date)
+    publish_models(spark, wh)
+    own = F.col(schemas.INGEST_DATE) == F.lit(run_date)
+    loaded = spark.table(wh.ledger).where(own).join(lake_rows.select("lake_file"), "lake_file", "left_semi").count()
+    readings = spark.table(wh.readings).agg(F.count_if(own), F.count("*")).first()
+    return run_date, loaded, *readings, spark.table(wh.mart).count()
+
+
 def notification_load(
     spark: SparkSession,
     tables_dir: str,
@@ -283,6 +348,25 @@ def notification_load(
     return spark.table(wh.readings)
 
 
+def standing_warehouse_runs(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the warehouse and rebuild the mart once for each day of notifications; one row per run.
+
+    All runs share the warehouse of ``work_dir``: each finds the tables of the
+    runs before it and adds only the files that its day announces first.  A run
+    that is repeated adds nothing, so a day can always be run again.
+    """
+    work = work_dir or workspace.run_folder(spark, "standing-warehouse")
+    notices = tables.read_table(spark, tables_dir, NOTIFICATIONS)
+    published = F.date_from_unix_date(timelines.utc_day(F.col("publish_time")))
+    first, last = notices.agg(F.min(published), F.max(published)).first()
+    runs = []
+    for number in range((last - first).days + 1 if first else 0):
+        run_date = first + dt.timedelta(days=number)
+        runs.append(warehouse_run(spark, Warehouse.under(spark, work), notices.where(published == F.lit(run_date)),
+                                  tables.read_table(spark, tables_dir, READINGS), run_date))
+    return spark.createDataFrame(runs, WAREHOUSE_RUN)
+
+
 def decoded_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every notification with the bucket and object name decoded from its data."""
     return warehouse.decoded_notifications(tables.read_table(spark, tables_dir, NOTIFICATIONS))

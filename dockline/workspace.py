@@ -104,6 +104,35 @@ def name_partition_files(spark: SparkSession, folder: str, target: str | None =
             raise OSError(f"could not rename {part.toString()} to {named.toString()}")
 
 
+def _landed_files(spark: SparkSession, landing: str):
+    """File system of a landing folder and its data files, in ``landing/<load>/<partition>/``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, [status.getPath() for status in files.globStatus(path(f"{landing}/*=*/*=*/part-*")) or []]
+
+
+def landed_partitions(spark: SparkSession, landing: str) -> list[str]:
+    """Partitions, as ``column=value``, with files in the landing folder."""
+    return sorted({landed.getParent().getName() for landed in _landed_files(spark, landing)[1]})
+
+
+def move_landed_files(spark: SparkSession, landing: str, table_folder: str) -> None:
+    """Move the files of a landing folder into the table's partition folders.
+
+    A file keeps its name behind that of its load, so what an interrupted move
+    has left behind can be moved later, and nothing is there twice.  Only names
+    pass through the driver.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files, landed_files = _landed_files(spark, landing)
+    for landed in landed_files:
+        partition, load = landed.getParent(), landed.getParent().getParent().getName().split("=", 1)[1]
+        target = path(table_folder, partition.getName())
+        files.mkdirs(target)
+        if not files.rename(landed, path(target, f"{load}-{landed.getName()}")):
+            raise OSError(f"could not move {landed.toString()} to {target.toString()}")
+
+
 def run_token() -> str:
     """A short unique token for names that must not collide between runs."""
     return uuid.uuid4().hex[:10]

@@ -258,10 +258,34 @@ def test_late_messages_match_brute_force(spark, bucket):
 def test_only_one_whole_object_parses(spark):
     # A made-up payload, cut off at every place and followed by other text.
     good = '{"total_count": 3, "results": [{"stationcode": "7", "capacity": "x"}]}'
-    bad = [good[:n] for n in range(len(good))] + [good + tail for tail in (" x", "}", ",{}", "," + good, "]")] + ["[" + good + "]"]
+    tails = (" x", "}", ",{}", "," + good, "]", "]junk[{}", ',{"end of text":0}]junk[{}')
+    bad = [good[:n] for n in range(len(good))] + [good + tail for tail in tails] + ["[" + good + "]", good.replace('"', "'")]
     frame = spark.createDataFrame([(t,) for t in [good, f" {good}\n", *bad]], "text string")
     deep = frame.select(payloads.parse_snapshot(F.col("text")).alias("s")).select("s.total_count", F.size("s.results").alias("n")).collect()
     assert [tuple(r) for r in deep[:2]] == [(3, 1), (3, 1)]
     assert all(r.total_count is None and (r.n is None or r.n < 0) for r in deep[2:])
     shallow = frame.select(payloads.parse_shallow(F.col("text")).alias("s")).select("s.total_count", "s.results").collect()
     assert shallow[0].total_count == "3" and all(r.total_count is None and r.results is None for r in shallow[2:])
+
+
+def test_shallow_parse_keeps_the_digits_of_a_fraction(spark):
+    texts = ['{"total_count": 12.50, "results": [{"total_count": 7.0}]}', '{"results": [{"total_count": 7.0}], "total_count": 1e3}',
+             '{"total_count": "12.50"}', '{"total_count": 12}', '{"total_count": [1.50]}']
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r.c for r in frame.select(payloads.parse_shallow(F.col("text"))["total_count"].alias("c")).collect()]
+    assert got == ["12.50", "1e3", "12.50", "12", "[1.5]"]
+
+
+def test_every_message_yields_readings_or_a_reason(spark):
+    # Payloads made up for the test.
+    reasons = {
+        None: "no_payload", "": "no_payload", " \n\t": "no_payload", "{": "invalid_json", "nope": "invalid_json", '{"results": [{}]} x': "invalid_json",
+        '{"results": [{}]}]junk[{}': "invalid_json", "1 2": "invalid_json", "1,2": "invalid_json", "{'results': [{}]}": "invalid_json",
+        "null": "not_object", "5": "not_object", ' "x" ': "not_object", "[]": "not_object", '[{"results": [{}]}]': "not_object",
+        "{}": "no_results", '{"Results": [{}]}': "no_results", '{"results": null}': "no_results", '{"results": "[1]"}': "no_results",
+        '{"results": {}}': "no_results", ' {"results": [ ]} ': "empty_results", '{"results": [null]}': None, '{"results": [{}]}': None,
+    }
+    frame = messages_frame(spark, list(reasons))
+    got = {r.offset: (r.reason, r.payload) for r in snapshots.rejected_messages(frame).collect()}
+    assert got == {i: (reason, text) for i, (text, reason) in enumerate(reasons.items()) if reason}
+    assert snapshots.flatten_snapshots(frame).count() == sum(reason is None for reason in reasons.values())

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import glob
 import json
 import os
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dockline import schemas
+from dockline import schemas, workspace
 from dockline.operators import snapshots, warehouse as wh_ops
 from dockline.plans import feed, replay, warehouse
 from dockline.sources import messages
@@ -218,47 +219,60 @@ def test_table_stream_restart_adds_nothing(spark, odd_tables, scratch_dir):
     assert again.count() == count == feed.flatten_snapshots(spark, odd_tables).count()
 
 
-def test_announced_files_load_in_chunks(spark, small_tables, scratch_dir):
+def test_announced_files_load_with_and_without_a_name_filter(spark, small_tables, scratch_dir):
     lake_rows = spark.read.parquet(small_tables + "/station_readings.parquet")
     notices = spark.read.parquet(small_tables + "/file_notifications.parquet")
     whole = warehouse.Warehouse.under(spark, scratch_dir + "/whole")
     warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1)
-    chunked = warehouse.Warehouse.under(spark, scratch_dir + "/chunked")
+    unfiltered = warehouse.Warehouse.under(spark, scratch_dir + "/unfiltered")
     for _ in range(2):
-        warehouse.load_announced_files(spark, chunked, notices, lake_rows, DAY1, files_per_chunk=1)
-    assert spark.table(chunked.ledger).count() > 1
-    assert bag(spark.table(chunked.readings).collect()) == bag(spark.table(whole.readings).collect())
+        warehouse.load_announced_files(spark, unfiltered, notices, lake_rows, DAY1, filtered_names=1)
+    assert spark.table(unfiltered.ledger).count() > 1
+    assert bag(spark.table(unfiltered.readings).collect()) == bag(spark.table(whole.readings).collect())
     names = [r.lake_file for r in spark.table(whole.ledger).collect()]
     plan = lake_rows.where(F.col("lake_file").isin(names))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(lake_file" in plan
 
 
-@pytest.mark.parametrize("step", ["announced_files", "landed_chunks", "readings"])
+@pytest.mark.parametrize("step", ["announced_files", "landing", "landed_loads", "first move", "all moves"])
 def test_failed_notification_load_repeats_no_row(spark, odd_tables, scratch_dir, monkeypatch, step):
-    lake_rows = spark.read.parquet(odd_tables + "/station_readings.parquet")
+    lake_rows = spark.read.parquet(odd_tables + "/station_readings.parquet").repartition(3)
     notices = spark.read.parquet(odd_tables + "/file_notifications.parquet")
     whole = warehouse.Warehouse.under(spark, scratch_dir + "/whole")
     warehouse.load_announced_files(spark, whole, notices, lake_rows, DAY1)
     broken = warehouse.Warehouse.under(spark, scratch_dir + "/broken")
-    insert, start = DataFrameWriter.insertInto, sinks.start_table_sink
-
-    def fail_after(write, table_at):
-        def run(*args, **kwargs):
-            done = write(*args, **kwargs)
-            if args[table_at].endswith(step):
-                if done is not None:
-                    done.awaitTermination()
+    insert, parquet, move = DataFrameWriter.insertInto, DataFrameWriter.parquet, workspace.move_landed_files
+
+    def fail_after(write):
+        def run(writer, target, *args, **kwargs):
+            write(writer, target, *args, **kwargs)
+            if target.endswith(step):
                 raise RuntimeError("lost")
-            return done
         return run
 
+    def fail_moving(spark, landing, folder):
+        if step == "all moves":
+            move(spark, landing, folder)
+        elif step == "first move":
+            # One file gets through, as when the job is killed between two of them.
+            [first, *rest] = glob.glob(landing.removeprefix("file:") + "/*=*/*=*/part-*")
+            hidden = [(name, name.replace("part-", "later-")) for name in rest]
+            for name, aside in hidden:
+                os.rename(name, aside)
+            move(spark, landing, folder)
+            for name, aside in hidden:
+                os.rename(aside, name)
+            assert rest
+        raise RuntimeError("lost")
+
     with monkeypatch.context() as patch:
-        patch.setattr(DataFrameWriter, "insertInto", fail_after(insert, 1))
-        patch.setattr(sinks, "start_table_sink", fail_after(start, 1))
+        patch.setattr(DataFrameWriter, "insertInto", fail_after(insert))
+        patch.setattr(DataFrameWriter, "parquet", fail_after(parquet))
+        patch.setattr(workspace, "move_landed_files", fail_moving)
         with pytest.raises(RuntimeError, match="lost"):
-            warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1, files_per_chunk=2)
+            warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1)
     for _ in range(2):
-        warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1, files_per_chunk=2)
+        warehouse.load_announced_files(spark, broken, notices, lake_rows, DAY1)
     assert bag(spark.table(broken.readings).collect()) == bag(spark.table(whole.readings).collect())
 
 
@@ -384,3 +398,48 @@ def test_incremental_mart_equals_full_rebuild(spark, scratch_dir):
     assert bag(spark.table(wh.mart).collect()) == bag(
         [("1", "North", 2, 3), ("1", "North Gate", 1, 1), ("2", "South", 0, 0), ("3", "East", 1, 0)]
     )
+
+
+def test_live_queries_start_a_batch_every_minute(spark, scratch_dir):
+    _write_messages(spark, scratch_dir + "/in", [_page(1, GOOD_RECORD)])
+    query = feed.land_readings(messages.file_message_stream(spark, scratch_dir + "/in"), scratch_dir + "/lake", scratch_dir + "/ck")
+    try:
+        execution = query._jsq.streamingQuery() if hasattr(query._jsq, "streamingQuery") else query._jsq
+        assert execution.trigger().toString() == "ProcessingTimeTrigger(60000)"
+    finally:
+        query.stop()
+
+
+def _run(start, spark, folder, *target):
+    query = start(messages.file_message_stream(spark, folder + "/in"), *target, sinks.BACKFILL_TRIGGER)
+    sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
+
+
+def test_rejects_of_a_restarted_stream_are_neither_lost_nor_repeated(spark, scratch_dir):
+    table = f"rejects_{os.path.basename(scratch_dir).replace('-', '_')}"
+    want = []
+    for texts, reasons in ((["", _page(1, GOOD_RECORD), "{"], ["invalid_json", "no_payload"]), (["[]"], ["not_object"]), ([], [])):
+        if texts:
+            _write_messages(spark, scratch_dir + "/in", texts)
+        _run(feed.land_rejects, spark, scratch_dir, table, scratch_dir + "/ck")
+        want += reasons
+        assert sorted(r.reason for r in spark.table(table).collect()) == want
+
+
+def test_hours_come_out_once_they_close_and_late_readings_change_nothing(spark, scratch_dir):
+    start = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+
+    def run(*polls):
+        texts = [_page(1, dict(GOOD_RECORD, numbikesavailable=bikes)) for _, bikes in polls]
+        if polls:
+            _write_messages(spark, scratch_dir + "/in", texts, {i: start + dt.timedelta(minutes=m) for i, (m, _) in enumerate(polls)})
+        _run(feed.land_hourly_availability, spark, scratch_dir, scratch_dir + "/hours", scratch_dir + "/ck")
+        rows = spark.read.schema(feed.HOURLY_AVAILABILITY).parquet(scratch_dir + "/hours").collect()
+        return sorted((int((r.window_start.astimezone(dt.timezone.utc) - start).total_seconds() // 60), r.mean_bikes) for r in rows)
+
+    # The second hour is still open: the newest reading is not yet a minute past its end.
+    assert run((120.5, 0), (5, 2), (70, 9), (59, 4)) == [(0, 3.0)]
+    assert run() == [(0, 3.0)]
+    # A late reading for the closed first hour is dropped; one for the open second hour counts.
+    assert run((10, 100), (80, 11), (121, 0)) == [(0, 3.0), (60, 10.0)]
+    assert run() == [(0, 3.0), (60, 10.0)]
