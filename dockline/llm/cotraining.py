@@ -2,8 +2,8 @@
 
 One view is the text (hashed byte trigrams), the other what a crawler knows
 about the page: source, language, size and layout.  Each view has a logistic
-regression.  In every round each one labels the unlabelled documents it is
-surest of, and the other learns from them.  Held-out labels then calibrate the
+regression.  In every round each one scores all unlabelled documents and hands
+those it is surest of to the other, which learns from them.  Held-out labels then calibrate the
 two scores and weigh them into one probability, which all documents get.  Both
 classes count alike throughout, so a class that is rare among the labels is not
 drowned by the other.
@@ -11,14 +11,14 @@ drowned by the other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockline.llm.grams import hashed_trigrams
@@ -26,9 +26,8 @@ from dockline.sources.tables import read_table
 
 TEXT_FEATURES = 1 << 10
 NAME_FEATURES = 64
-# Bounds of the training sample, in documents; each class fills up to half of the labelled ones.
+# Bound of the labelled training sample, in documents; each class fills up to half of it.
 LABELLED = 6000
-UNLABELLED = 6000
 ROUNDS = 4
 # Pseudo-labels per class and round that a view hands over, and how sure it must be.
 HANDED_OVER = 200
@@ -102,49 +101,56 @@ class QualityModel:
         return _sigmoid(self.both.logit(np.stack([self.text.logit(text), self.page.logit(page)], axis=1)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Train on rows with label 1 or 0, and on the unlabelled ones with -1.
+# What one view hands over: for each document its two views, and whether it is good.
+Guesses = dict[int, tuple[np.ndarray, np.ndarray, bool]]
 
-    Every fifth labelled row of each class is held out for calibration.  The
-    only row of a class serves both purposes.
+
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, surest: Callable[[list[Logistic], int], tuple[Guesses, Guesses]],
+             rounds: int = ROUNDS) -> QualityModel:
+    """Train on labelled rows (1 or 0) and on what the views hand over.
+
+    ``surest`` takes the two models and a number, and returns the documents that
+    each is surest of, at most that many per class.  Every fifth labelled row of
+    each class is held out for calibration.  The only row of a class serves both
+    purposes.
     """
     classes = [np.nonzero(labels == label)[0] for label in (0, 1)]
     held = np.concatenate([own[::5] for own in classes])
     taught = np.concatenate([own if len(own) == 1 else np.setdiff1d(own, own[::5]) for own in classes])
-    pool = np.nonzero(labels < 0)[0]
-    guesses: list[dict[int, bool]] = [{}, {}]
-    models = []
+    guesses: tuple[Guesses, Guesses] = ({}, {})
+    models: list[Logistic] = []
     for turn in range(rounds + 1):
         models = []
-        for view, own in zip(views, guesses):
-            rows = np.concatenate([taught, np.fromiter(own, np.int64, len(own))])
-            models.append(Logistic.fit(view[rows], np.concatenate([labels[taught] == 1, np.fromiter(own.values(), bool, len(own))])))
-        if turn == rounds or not len(pool):
-            break
-        for model, view, other in zip(models, views, reversed(guesses)):
-            chance = _sigmoid(model.logit(view[pool]))
-            order = np.argsort(chance, kind="stable")
-            for rows, good in ((order[-HANDED_OVER * (turn + 1):], True), (order[:HANDED_OVER * (turn + 1)], False)):
-                other.update((int(pool[i]), good) for i in rows if (chance[i] if good else 1 - chance[i]) >= SURE)
+        for number, own in enumerate(guesses):
+            x = np.stack([*views[number][taught], *(guess[number] for guess in own.values())])
+            models.append(Logistic.fit(x, np.array([*(labels[taught] == 1), *(guess[2] for guess in own.values())], bool)))
+        if turn < rounds:
+            from_text, from_page = surest(models, HANDED_OVER * (turn + 1))
+            guesses[0].update(from_page)
+            guesses[1].update(from_text)
     logits = np.stack([model.logit(view[held]) for model, view in zip(models, views)], axis=1)
     return QualityModel(*models, Logistic.fit(logits, labels[held] == 1))
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``: 1 for good, 0 for junk, and junk where labels disagree."""
+    return labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+
+
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded training sample: ``doc_id``, ``text``, ``source``, ``lang``, ``label`` (null if unknown).
+    """A bounded sample of labelled documents: ``doc_id``, ``text``, ``source``, ``lang``, ``label``.
 
     Labels are drawn per class, so a rare class is there with all it has.  The
     rows with the smallest hashes of their ids are taken, so reruns agree.
     """
-    ids = documents.where("doc_id is not null").select("doc_id").distinct()
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label")).join(ids, "doc_id", "left_semi")
-    spread = F.xxhash64("doc_id")
-    good, junk = (known.where(F.col("label") == label).orderBy(spread, "doc_id").limit(LABELLED // 2) for label in (1, 0))
-    named = good.union(junk)
-    others = (ids.join(known, "doc_id", "left_anti")
-              .orderBy(spread, "doc_id").limit(UNLABELLED).select("doc_id", F.lit(None).cast("int").alias("label")))
-    chosen = named.select("doc_id", F.col("label").cast("int").alias("label")).union(others).toDF("chosen_id", "label")
-    return (documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+    known = known_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
+    good, junk = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED // 2) for label in (1, 0))
+    return _chosen(documents, good.union(junk))
+
+
+def _chosen(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents of a short list of ids, once each, with the list's other columns."""
+    return (documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.withColumnRenamed("doc_id", "chosen_id")), F.col("doc_id") == F.col("chosen_id"))
             .drop("chosen_id").dropDuplicates(["doc_id"]))
 
 
@@ -153,22 +159,56 @@ def _views(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.stack([page_view(s, lang, t) for s, lang, t in zip(frame["source"], frame["lang"], frame["text"])]))
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on the training sample; None if no document is labelled good, or none junk."""
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(rows: DataFrame) -> pd.DataFrame:
+    """Both views of a bounded number of documents, brought to the driver in the order of their ids."""
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 text, page = _views(batch)
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"].fillna(-1).astype("int32"),
-                                    "text": [row.tobytes() for row in text], "page": [row.tobytes() for row in page]})
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "text": [row.tobytes() for row in text], "page": [row.tobytes() for row in page]})
+
+    found = rows.mapInPandas(compute, "doc_id long, label int, text binary, page binary").toPandas().sort_values("doc_id")
+    return found.assign(**{name: [np.frombuffer(x, np.float32) for x in found[name]] for name in ("text", "page")})
 
-    rows = training_rows(documents, labels).mapInPandas(features, "doc_id long, label int, text binary, page binary").toPandas()
-    rows = rows.sort_values("doc_id")
-    marks = rows["label"].to_numpy()
-    if not {0, 1} <= set(marks):
+
+def surest_documents(documents: DataFrame, labels: DataFrame, models: list[Logistic], count: int) -> DataFrame:
+    """The unlabelled documents that each view is surest of: ``view`` (0 text, 1 page), ``label``, ``doc_id``.
+
+    All documents are scored.  Up to ``count`` of each view and class come back.
+    """
+    @F.pandas_udf("struct<text:double,page:double>")
+    def chances(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            frame = pd.concat(batch, axis=1, keys=["text", "source", "lang"])
+            parts = [[_sigmoid(model.logit(x)) for model, x in zip(models, _views(frame[i:i + 1000]))] for i in range(0, len(frame), 1000)]
+            yield pd.DataFrame(np.hstack(parts).T if parts else np.zeros((0, 2)), columns=["text", "page"])
+
+    scored = documents.where("doc_id is not null").select("doc_id", chances("text", "source", "lang").alias("chance"))
+    unknown = scored.join(known_labels(labels), "doc_id", "left_anti")
+    guesses = F.array(*[F.struct(F.lit(view).alias("view"), F.lit(label).alias("label"), (chance if label else 1 - chance).alias("sure"))
+                        for view, chance in enumerate((F.col("chance.text"), F.col("chance.page"))) for label in (0, 1)])
+    place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.desc("sure"), F.xxhash64("doc_id"), "doc_id"))
+    sure = unknown.select("doc_id", F.inline(guesses)).where(F.col("sure") >= SURE)
+    return sure.withColumn("place", place).where(F.col("place") <= count).select("view", "label", "doc_id")
+
+
+def train_quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on labelled and unlabelled documents; None if no document is labelled good, or none junk."""
+    rows = _features(training_rows(documents, labels))
+    if not {0, 1} <= set(rows["label"]):
         return None
-    return co_train(tuple(np.stack([np.frombuffer(x, np.float32) for x in rows[name]]) for name in ("text", "page")), marks)
+    spark = documents.sparkSession
+
+    def surest(models: list[Logistic], count: int) -> tuple[Guesses, Guesses]:
+        picked = surest_documents(documents, labels, models, count).toPandas()
+        ids = spark.createDataFrame([(int(doc_id), 0) for doc_id in sorted(set(picked["doc_id"]))], "doc_id long, label int")
+        views = {row.doc_id: (row.text, row.page) for row in _features(_chosen(documents, ids)).itertuples()}
+        handed: tuple[Guesses, Guesses] = ({}, {})
+        for row in picked.sort_values(["view", "label", "doc_id"]).itertuples():
+            handed[row.view][row.doc_id] = (*views[row.doc_id], row.label == 1)
+        return handed
+
+    return co_train((np.stack(rows["text"]), np.stack(rows["page"])), rows["label"].to_numpy(), surest)
 
 
 def quality_column(model: QualityModel | None, text: Column, source: Column, lang: Column) -> Column:

@@ -25,6 +25,7 @@ BLOCK_WORDS = 1024
 # The fractional part of the golden ratio, as a whole number of 2^-32.
 GOLDEN_STEP = 2654435769
 SLOTS_PER_PIECE = 1 << 16
+SHARE_CELLS = 1 << 12
 # Pieces that the documents of one size are cut into where a source is ordered by size.
 SIZE_PIECES = 16
 
@@ -54,8 +55,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     after = by_level.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everything = Window.partitionBy(F.lit(0))
     share = (F.sum("source_size").over(everything) - F.coalesce(F.sum("room").over(before), F.lit(0))) / F.sum("weight").over(after)
-    leveled = weighed.withColumn("share", share).withColumn("open", F.col("level") >= F.col("share"))
-    final = F.min(F.when(F.col("open"), F.struct("level", "share"))).over(everything)["share"]
+    leveled = weighed.withColumn("share", share).withColumn("nth", F.row_number().over(by_level))
+    final = F.min(F.when(F.col("level") >= F.col("share"), F.struct("nth", "share"))).over(everything)["share"]
     return leveled.select("source", "source_size",
                           F.least(F.col("room").cast("double"), F.col("weight") * final).alias("target"))
 
@@ -75,7 +76,11 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     point = F.pmod(F.col("id") % (1 << 32) * GOLDEN_STEP, F.lit(1 << 32)) / float(1 << 32)
     points = spark.range(int(words) // block_words + 1).select("id", point.alias("point"))
     last = F.col("place") == F.col("sources")
-    slots = (points.join(F.broadcast(shares), (F.col("point") >= F.col("from")) & ((F.col("point") < F.col("upto")) | last))
+    # Points and shares meet in cells of the range from 0 to 1, so no point is compared with all sources.
+    cell = F.least(F.floor(F.col("upto") * SHARE_CELLS), F.lit(SHARE_CELLS - 1))
+    covered = shares.select("*", F.explode(F.sequence(F.floor(F.col("from") * SHARE_CELLS), F.when(last, SHARE_CELLS - 1).otherwise(cell))).alias("cell"))
+    slots = (points.withColumn("cell", F.floor(F.col("point") * SHARE_CELLS)).join(covered, "cell")
+             .where((F.col("point") >= F.col("from")) & ((F.col("point") < F.col("upto")) | last))
              .select((F.col("id") + F.col("sources")).alias("slot"), "source")
              .union(shares.select((F.col("place") - 1).cast("long"), "source")))
     slots = slots.select("*", F.floor(F.col("slot") / SLOTS_PER_PIECE).alias("piece"), F.lit(1).alias("one"))

@@ -104,10 +104,17 @@ def blocks(data: bytes, place: int, first: int, last: int) -> Iterator[tuple[int
         yield start, inner, end, data[max(start, first):inner], data[end:min(start + BLOCK - 1, last) + LENGTH]
 
 
-def _repeated(rows: DataFrame, rank: str, detail: str | Column) -> DataFrame:
-    """Rows whose ``rank`` is not unique, with ``alike``: whether all of its rows agree in ``detail``."""
+def _repeated(rows: DataFrame, rank: str, detail: str | Column, folder: str | None = None) -> DataFrame:
+    """Rows whose ``rank`` is not unique, with ``alike``: whether all of its rows agree in ``detail``.
+
+    With a ``folder`` the ranks are stored there first.  Adaptive execution can
+    then split the join where one rank has very many rows.
+    """
     sums = rows.groupBy(F.col(rank).alias("known")).agg(F.count("*").alias("n"), F.min(detail).alias("low"), F.max(detail).alias("high"))
     again = sums.where("n > 1").select("known", (F.col("low") == F.col("high")).alias("alike"))
+    if folder:
+        again.write.parquet(folder)
+        again = rows.sparkSession.read.schema("known long, alike boolean").parquet(folder)
     return rows.join(again, F.col(rank) == F.col("known")).drop("known")
 
 
@@ -162,7 +169,7 @@ def repeated_strings(keyed: DataFrame, folder: str) -> DataFrame:
                       F.xxhash64("rank", "nth", F.expr("substring(left, nth - from + 1)"), F.expr("substring(right, 1, nth)")).alias("string")))
     spans = [found.where("alike").select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")),
              around.where("alike").select("key", (F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to") + LENGTH).alias("end")),
-             _repeated(single, "string", F.lit(0)).select("key", "start", (F.col("start") + LENGTH).alias("end"))]
+             _repeated(single, "string", F.lit(0), f"{folder}/strings").select("key", "start", (F.col("start") + LENGTH).alias("end"))]
     return spans[0].union(spans[1]).union(spans[2])
 
 

@@ -128,9 +128,9 @@ def distinct_vectors(embeddings: DataFrame, keep: int) -> DataFrame:
     usable = embeddings.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    nth = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    nth = F.dense_rank().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
     return (usable.withColumn("nth", nth).where(F.col("nth") <= keep)
-            .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
+            .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: str, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -139,12 +139,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, neighbours: int = N
     ``embeddings`` has ``vec_id`` and ``embedding``; ``is_query`` is an SQL
     condition on ``vec_id``.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``.  Ties go to smaller ids.  With fewer candidates
-    than asked for, all are returned.  Vectors that are null, zero, or hold null
+    than asked for, all are returned.  Repeated rows count once, and no row of the
+    query's own id is its neighbour.  Vectors that are null, zero, or hold null
     or non-finite numbers take no part, nor do those whose length is not the
     most frequent one.
     """
     spark = embeddings.sparkSession
     checkpoint_root(spark)
+    kind = embeddings.schema["embedding"].dataType.simpleString()
     keep = neighbours + 1
     vectors = distinct_vectors(embeddings, keep).checkpoint()
     width = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
@@ -159,12 +161,12 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, neighbours: int = N
             if len(batch):
                 yield batch.assign(leaf=tree.file(np.stack(batch["embedding"])))
 
-    filed = vectors.mapInPandas(file, "embedding array<float>, ids array<long>, leaf long").checkpoint()
+    filed = vectors.mapInPandas(file, f"embedding {kind}, ids array<long>, leaf long").checkpoint()
     filled = np.zeros(tree.leaves, np.int64)
     for leaf, count in filed.groupBy("leaf").agg(F.sum(F.size("ids"))).collect():
         filled[leaf] = count
     asked = (embeddings.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding")
-             .join(filed.select("embedding", F.col("ids")[0].alias("query")), "embedding"))
+             .join(filed.select("embedding", F.col("ids")[0].alias("query")), "embedding").dropDuplicates(["query_id", "query"]))
     queries = asked.select("query", "embedding").dropDuplicates(["query"]).checkpoint()
     visits = calibrated_visits(filed, queries, tree, filled, keep)
 
@@ -172,7 +174,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, neighbours: int = N
         for batch in batches:
             yield batch.assign(leaf=[tree.visit(np.array(q), visits, filled, keep) for q in batch["embedding"]])
 
-    walks = (queries.mapInPandas(walk, "query long, embedding array<float>, leaf array<long>")
+    walks = (queries.mapInPandas(walk, f"query long, embedding {kind}, leaf array<long>")
              .select("query", "embedding", F.explode("leaf").alias("leaf")).checkpoint())
     # Large leaves are cut into blocks of vectors and of queries, and each pair of blocks is one group.
     blocks = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_blocks"))
@@ -196,9 +198,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, neighbours: int = N
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     best = (found.withColumn("place", place).where(F.col("place") <= keep).groupBy("query")
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))), lambda x: F.struct(x["vec_id"], x["score"])).alias("best")))
-    own_place = F.array_position(F.transform("best", lambda x: x["vec_id"]), F.col("query_id")) - 1
-    return (asked.select("query", "query_id").join(best, "query").withColumn("own_place", own_place)
-            .select("query_id", F.posexplode(F.slice(F.filter("best", lambda x, i: i != F.col("own_place")), 1, neighbours)).alias("place", "near"))
+    others = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, neighbours)
+    return (asked.select("query", "query_id").join(best, "query").select("query_id", F.posexplode(others).alias("place", "near"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", "near.score"))
 
 

@@ -48,3 +48,26 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, scratch_dir):
     docs = spark.read.parquet(f"{scratch_dir}/documents.parquet").withColumn("row", F.lit(1))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, scratch_dir).columns == docs.columns, name
+
+
+def test_packed_sequences_keep_the_order_of_the_mix(spark, scratch_dir):
+    rng = random.Random(9)
+    # Texts of one length in tokens, so that all first pieces share a bucket; the small source is read three times.
+    rows = [(i, " ".join(rng.choice(["the", "of", "and", "to"]) for _ in range(100)), "en", "abc"[i % 10 // 8 + i % 10 // 9], 1) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    corpus_pipeline.mix_sources(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/mixed")
+    mixed = spark.read.parquet(f"{scratch_dir}/mixed")
+    files = {r.name: r.ids for r in mixed.groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.array_sort(F.collect_list(F.struct("_metadata.row_index", "doc_id"))).alias("ids")).collect()}
+    order = [row.doc_id for name in sorted(files) for row in files[name]]
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, scratch_dir)
+    assert "file" not in pieces.columns and "row" not in pieces.columns
+    longest = pieces.where("start = 0").orderBy("sequence_id").collect()
+    assert len({piece.length for piece in longest}) == 1 and [piece.doc_id for piece in longest] == order
+    copies = [i for i in range(len(order) - 1) if order[i] == order[i + 1]]
+    assert len(order) > len(set(order)) and not copies
+    source = {row[0]: row[3] for row in rows}
+    whole = {name: sum(source[i] == name for i in order) / len(order) for name in "abc"}
+    for start in range(0, len(order) - 100, 100):
+        stretch = [source[i] for i in order[start:start + 100]]
+        assert all(abs(stretch.count(name) / 100 - whole[name]) < 0.1 for name in "abc")
