@@ -36,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences whose lengths are powers of two, numbered bucket by bucket."""
+    """Token sequences whose lengths are powers of two, numbered bucket by bucket in the order of the mix."""
     path = f"{run_folder(spark, 'packing')}/pieces"
-    packing.pack_documents(docs, tokens.tokenizer_spec(packing.TOKENIZER)).write.parquet(path)
+    packing.pack_documents(packing.in_file_order(docs), tokens.tokenizer_spec(packing.TOKENIZER), placed=True).write.parquet(path)
     return packing.number_sequences(spark.read.parquet(path))
 
 
