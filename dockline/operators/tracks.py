@@ -15,6 +15,9 @@ CLUSTERS = 8
 STARTS = 3
 MAX_ITERATIONS = 60
 
+# What a catalogue says about a track, each by majority.
+AGREED_COLUMNS = ["title", "artist", "album", "duration_ms", "explicit", "release_date"]
+
 
 def top_tracks(entries: DataFrame, top: int) -> DataFrame:
     """The ``top`` most streamed tracks of every region and their share of its streams.
@@ -58,3 +61,21 @@ def cluster_tracks(sounds: DataFrame, clusters: int = CLUSTERS, starts: int = ST
     best = min(models, key=lambda model: model.summary.trainingCost)
     scaled.unpersist()
     return best.transform(scaled).select("track_id", F.col("prediction").alias("cluster"))
+
+
+def agreed_tracks(entries: DataFrame) -> DataFrame:
+    """One record per track, each column with the value that most of its entries give.
+
+    Nulls have no vote, and equal counts go to the smallest value.  The columns
+    are decided one by one, so a record may combine several entries.  Values
+    are counted before and after the shuffle, and a track that holds most
+    entries leaves one row per task and value.  Adds the best ``rank`` and the
+    number of ``entries``.
+    """
+    known = entries.where(F.col("track_id").isNotNull())
+    sets = [["track_id", name] for name in AGREED_COLUMNS]
+    votes = known.groupingSets(sets, "track_id", *AGREED_COLUMNS).agg(
+        F.count("*").alias("votes"), F.min("rank").alias("rank"), F.grouping(AGREED_COLUMNS[0]).alias("other_column"))
+    winners = [F.min(F.when(F.col(name).isNotNull(), F.struct(-F.col("votes"), F.col(name).alias("value")))).alias(name) for name in AGREED_COLUMNS]
+    records = votes.groupBy("track_id").agg(*winners, F.min("rank").alias("best_rank"), F.sum(F.when(F.col("other_column") == 0, F.col("votes"))).alias("entries"))
+    return records.select("track_id", *[F.col(name).getField("value").alias(name) for name in AGREED_COLUMNS], "best_rank", "entries")

@@ -1,10 +1,12 @@
-"""Jobs over the tracks of the music charts: regional rankings and groups by sound."""
+"""Jobs over the tracks of the music charts: regional rankings, groups by sound and the catalogue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline.operators import profiling, tracks
+from dockline.plans import charts
 from dockline.sources import tables
 
 ENTRIES = "chart_entries"
@@ -32,3 +34,11 @@ def regional_top_tracks(spark: SparkSession, tables_dir: str, top: int = TOP_TRA
 def audio_clusters(spark: SparkSession, tables_dir: str, clusters: int = tracks.CLUSTERS) -> DataFrame:
     """The chart tracks in groups that sound alike."""
     return tracks.cluster_tracks(tracks.track_sounds(tables.read_table(spark, tables_dir, ENTRIES)), clusters)
+
+
+def track_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed record per track, out of the typed entries and the raw chart files together."""
+    columns = ["track_id", "rank", *tracks.AGREED_COLUMNS]
+    entries = tables.read_table(spark, tables_dir, ENTRIES).select(*columns).unionByName(charts.chart_csv_scan(spark, tables_dir).select(*columns))
+    # A header line parses as an entry whose track is the column's name.
+    return tracks.agreed_tracks(entries.where(F.col("track_id") != "track_id"))
