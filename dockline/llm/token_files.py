@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -126,56 +125,74 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
      .mapInArrow(write, SHARD_SCHEMA).write.parquet(path))
 
 
+class Shard:
+    """One row of a token file, opened for keyed access."""
+
+    def __init__(self, row: dict):
+        self.keys, self.lengths = row["keys"], row["lengths"]
+        self.ends = np.cumsum(self.lengths, dtype=np.int64)
+        self.ids = np.frombuffer(row["payload"], f"<u{row['id_bytes']}")
+        self.index = KeyIndex(row["level_sizes"], row["level_bits"], row["fingerprints"], row["places"])
+
+    def documents(self, keys: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Key, first id's offset and ids of every document with one of the given distinct keys."""
+        for key, place in zip(keys, self.index.find(np.array(keys, np.int64)).tolist()):
+            # A foreign key may share a fingerprint; repeated keys lie side by side.
+            while 0 <= place < len(self.keys) and self.keys[place] == key:
+                yield key, *self.at(place)
+                place += 1
+
+    def at(self, place: int) -> tuple[int, np.ndarray]:
+        """Offset and ids of the document at a place."""
+        start = int(self.ends[place]) - self.lengths[place]
+        return start, self.ids[start:self.ends[place]]
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """All documents of token files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    ``start`` counts the ids of all documents before.  Each key is looked up in
-    its shard's index, and a place that disagrees with the order is an error.
+    ``start`` counts the ids of all documents before.  Every key is looked up in
+    its shard's index, which gives the place of its documents; those without a
+    key come first.  A key that the index does not lead to is an error.
     """
     files = spark.read.schema(SHARD_SCHEMA).parquet(path)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            keys = pd.Series([None if k is None or k != k else int(k) for k in row.keys], dtype="Int64")
-            first = ~keys.duplicated().to_numpy() & keys.notna().to_numpy()
-            index = KeyIndex(row.level_sizes, row.level_bits, row.fingerprints, row.places)
-            if not np.array_equal(index.find(keys[first].to_numpy(np.int64)), np.nonzero(first)[0]):
-                raise ValueError(f"the index of shard {row.task}/{row.part} does not match its documents")
-            ends = np.cumsum(row.lengths, dtype=np.int64)
-            starts = ends - row.lengths
-            ids = np.frombuffer(row.payload, f"<u{row.id_bytes}").astype("<u4")
-            yield pd.DataFrame({"task": row.task, "part": row.part, "doc_id": keys, "inside": starts, "n_tokens": np.asarray(row.lengths, np.int64),
-                                "ids_crc32": [crc32(ids[a:b]) for a, b in zip(starts, ends)]})
+    arrow = pa.schema([("task", pa.int32()), ("part", pa.int32()), *[(name, pa.int64()) for name in ("doc_id", "inside", "n_tokens", "ids_crc32")]])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            shard = Shard(row)
+            found = [(None, *shard.at(place)) for place in range(shard.keys.count(None))]
+            found += shard.documents(list(dict.fromkeys(key for key in shard.keys if key is not None)))
+            if len(found) != len(shard.keys):
+                raise ValueError(f"the index of shard {row['task']}/{row['part']} does not lead to all of its documents")
+            yield pa.RecordBatch.from_pylist([
+                {"task": row["task"], "part": row["part"], "doc_id": key, "inside": start, "n_tokens": len(ids), "ids_crc32": crc32(ids.astype("<u4"))}
+                for key, start, ids in found], schema=arrow)
 
     found = (files.select("task", "part", "keys", "lengths", "id_bytes", "payload", "level_sizes", "level_bits", "fingerprints", "places")
-             .mapInPandas(read, "task int, part int, doc_id long, inside long, n_tokens long, ids_crc32 long"))
+             .mapInArrow(read, "task int, part int, doc_id long, inside long, n_tokens long, ids_crc32 long"))
     earlier = Window.partitionBy(F.lit(0)).orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("task", "part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
     return found.join(offsets, ["task", "part"]).select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def find_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
-    """The ids of the documents with the given keys: ``doc_id``, ``ids``.
+    """The ids of all documents with the given keys: ``doc_id``, ``ids``.
 
     Only shards whose key range holds a key are read; each key then costs one
-    lookup.  Of documents with the same key in a shard, the first is returned.
-    Unknown keys give no row.
+    lookup.  Unknown keys give no row.
     """
     files = spark.read.schema(SHARD_SCHEMA).parquet(path)
     hit = F.lit(False)
     for key in keys:
         hit = hit | (F.coalesce("first_key", F.lit(-2**63)) <= key) & (F.col("last_key") >= key)
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asked = np.array(sorted(set(keys)), np.int64)
-        for row in (row for batch in batches for row in batch.itertuples()):
-            places = KeyIndex(row.level_sizes, row.level_bits, row.fingerprints, row.places).find(asked)
-            ends, ids = np.cumsum(row.lengths), np.frombuffer(row.payload, f"<u{row.id_bytes}")
-            held = [(int(key), ids[ends[p] - row.lengths[p]:ends[p]].astype(np.int64)) for key, p in zip(asked, places)
-                    if p >= 0 and row.keys[p] == key]
-            yield pd.DataFrame(held, columns=["doc_id", "ids"])
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            found = [{"doc_id": key, "ids": ids.tolist()} for key, _, ids in Shard(row).documents(sorted(set(keys)))]
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))]))
 
-    return files.where(hit).mapInPandas(look_up, "doc_id long, ids array<long>")
+    return files.where(hit).mapInArrow(look_up, "doc_id long, ids array<long>")
 
 
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
