@@ -443,3 +443,31 @@ def test_hours_come_out_once_they_close_and_late_readings_change_nothing(spark,
     # A late reading for the closed first hour is dropped; one for the open second hour counts.
     assert run((10, 100), (80, 11), (121, 0)) == [(0, 3.0), (60, 10.0)]
     assert run() == [(0, 3.0), (60, 10.0)]
+
+
+def test_memory_table_sees_messages_that_arrive_later(spark, small_tables, scratch_dir):
+    feed_rows = spark.read.parquet(f"{small_tables}/snapshot_messages.parquet").select(*[f.name for f in schemas.MESSAGE.fields])
+    parts = feed_rows.where("offset % 2 = 0"), feed_rows.where("offset % 2 = 1")
+    parts[0].write.parquet(f"{scratch_dir}/in")
+    stream = snapshots.extract_payloads(messages.file_message_stream(spark, f"{scratch_dir}/in"))
+    query = feed.start_memory_table(stream, "texts_so_far", f"{scratch_dir}/table", {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert spark.sql("SELECT count(*) FROM texts_so_far").first()[0] == parts[0].count()
+        parts[1].write.mode("append").parquet(f"{scratch_dir}/in")
+        query.processAllAvailable()
+        assert bag(spark.sql("SELECT * FROM texts_so_far").collect()) == bag(snapshots.extract_payloads(feed_rows).collect())
+        assert spark.catalog.isCached("texts_so_far")
+    finally:
+        query.stop()
+
+
+def test_live_jobs_start_a_batch_every_minute(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    stream = messages.file_message_stream(spark, f"{scratch_dir}/in")
+    for query in (sinks.start_parquet_sink(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"),
+                  feed.start_memory_table(stream, "live_messages", f"{scratch_dir}/table")):
+        try:
+            assert query._jsq.streamingQuery().trigger().intervalMs() == 60_000
+        finally:
+            query.stop()
