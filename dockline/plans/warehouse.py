@@ -212,8 +212,7 @@ def lake_to_warehouse(
     """Load the lake into a new partitioned warehouse table and return the table."""
     work = work_dir or workspace.run_folder(spark, "lake-to-warehouse")
     wh = Warehouse.under(spark, work)
-    load_lake(spark, tables_dir, wh.readings, f"{work}/load_checkpoint", load_date or today(),
-              glob=f"{READINGS}.parquet")
+    load_lake(spark, tables.table_files(tables_dir, READINGS), wh.readings, f"{work}/load_checkpoint", load_date or today())
     return spark.table(wh.readings)
 
 
@@ -437,7 +436,7 @@ def incremental_station_mart(spark: SparkSession, tables_dir: str, work_dir: str
     namespace = workspace.namespace_of("marts", work)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{work}/marts'")
     mart = f"{namespace}.station_stats"
-    query = start_incremental_mart(spark, tables_dir, mart, f"{work}/mart_checkpoint", glob=f"{READINGS}.parquet")
+    query = start_incremental_mart(spark, tables.table_files(tables_dir, READINGS), mart, f"{work}/mart_checkpoint")
     sinks.run_until_caught_up(query, sinks.BACKFILL_TRIGGER)
     spark.catalog.refreshTable(mart)
     return models.order_station_stats(spark.table(mart))
@@ -480,8 +479,7 @@ def lake_to_mart(
     """One application: load new lake files, then rebuild staging and the mart."""
     work = work_dir or workspace.run_folder(spark, "lake-to-mart")
     wh = Warehouse.under(spark, work)
-    load_lake(spark, tables_dir, wh.readings, f"{work}/load_checkpoint", load_date or today(),
-              glob=f"{READINGS}.parquet")
+    load_lake(spark, tables.table_files(tables_dir, READINGS), wh.readings, f"{work}/load_checkpoint", load_date or today())
     return publish_models(spark, wh)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dockline import schemas, workspace
 from dockline.operators import snapshots, warehouse as wh_ops
 from dockline.plans import feed, replay, warehouse
-from dockline.sources import messages
+from dockline.sources import messages, tables
 from dockline.streaming import sinks
 
 from row_bags import bag
@@ -471,3 +471,11 @@ def test_live_jobs_start_a_batch_every_minute(spark, scratch_dir):
             assert query._jsq.streamingQuery().trigger().intervalMs() == 60_000
         finally:
             query.stop()
+
+
+@pytest.mark.parametrize("job", [warehouse.incremental_station_mart, warehouse.lake_to_warehouse, feed.feed_to_lake])
+def test_streams_read_tables_that_are_folders_of_files(spark, small_tables, scratch_dir, job):
+    for name in ("station_readings", "snapshot_messages"):
+        tables.read_table(spark, small_tables, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = bag(job(spark, scratch_dir).collect())
+    assert rows and rows == bag(job(spark, small_tables).collect())
