@@ -165,6 +165,6 @@ def station_name_history(spark: SparkSession, tables_dir: str, work_dir: str | N
     work = work_dir or workspace.run_folder(spark, "station-names")
     namespace = workspace.namespace_of("stations", work)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{work}/catalog'")
-    update_name_history(spark, tables_dir, f"{namespace}.station_names", f"{work}/names", glob=f"{READINGS}.parquet")
+    update_name_history(spark, tables.table_files(tables_dir, READINGS), f"{namespace}.station_names", f"{work}/names")
     spark.catalog.refreshTable(f"{namespace}.station_names")
     return spark.table(f"{namespace}.station_names")

@@ -169,3 +169,9 @@ def test_a_recovered_file_is_not_loaded_again_when_it_is_announced(spark, odd_ta
     warehouse.load_new_files(spark, wh, lake_rows.select("lake_file"), lake_rows, warehouse.today())
     assert bag(warehouse.warehouse_recovery(spark, odd_tables, work_dir=scratch_dir).collect()) == first
     assert spark.table(wh.readings).count() == lake_rows.count()
+
+
+def test_name_history_reads_a_table_that_is_a_folder_of_files(spark, small_tables, scratch_dir):
+    tables.read_table(spark, small_tables, "station_readings").repartition(3).write.parquet(f"{scratch_dir}/station_readings.parquet")
+    names = bag(stations.station_name_history(spark, scratch_dir).collect())
+    assert names and names == bag(stations.station_name_history(spark, small_tables).collect())
