@@ -17,7 +17,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dockline import schemas, workspace
-from dockline.operators import snapshots, warehouse as wh_ops
+from dockline.operators import models, snapshots, warehouse as wh_ops
 from dockline.plans import feed, replay, warehouse
 from dockline.sources import messages, tables
 from dockline.streaming import sinks
@@ -479,3 +479,13 @@ def test_streams_read_tables_that_are_folders_of_files(spark, small_tables, scra
         tables.read_table(spark, small_tables, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
     rows = bag(job(spark, scratch_dir).collect())
     assert rows and rows == bag(job(spark, small_tables).collect())
+
+
+def test_only_the_newest_readings_are_compared_as_a_whole(spark):
+    # Made-up readings: a tie, an older one, and a station whose only reading has no time.
+    rows = [("a", DAY1, 1), ("a", DAY2, 2), ("a", DAY2, 3), ("b", None, 4), (None, DAY2, 5)]
+    frame = spark.createDataFrame(rows, "stationcode string, day date, capacity int").withColumn("timestamp", F.col("day").cast("timestamp"))
+    frame = frame.select("stationcode", "timestamp", "capacity", *[F.lit(None).cast("string").alias(c) for c in models.STATUS_COLUMNS if c not in ("timestamp", "capacity")])
+    latest = models.latest_status(frame)
+    assert {(r.stationcode, r.capacity) for r in latest.collect()} == {("a", 3), ("b", 4)}
+    assert "LeftSemi" in latest._jdf.queryExecution().optimizedPlan().toString()
