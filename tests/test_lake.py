@@ -128,3 +128,12 @@ def test_catalogue_takes_each_value_by_majority(spark, data_root, scale):
     want = [(track, *[majority(r[name] for r in found) for name in names], min((r["rank"] for r in found if r["rank"] is not None), default=None), len(found))
             for track, found in own.items()]
     assert bag(tracks.track_catalogue(spark, folder).collect()) == bag(want)
+
+
+def test_every_large_file_has_a_task_of_its_own(spark, scratch_dir):
+    rows = spark.range(6000).select("id", F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % 20).cast("int")).alias(compaction.DAY),
+                                    F.lit("a").alias("stationcode"), F.lit(0).alias("timestamp"), F.xxhash64("id").alias("place"))
+    written = spark.read.parquet(compaction.write_large_files(rows, scratch_dir, small_bytes=5000))
+    files = [os.path.basename(r[0]) for r in written.select("_metadata.file_path").distinct().collect()]
+    assert written.count() == 6000 and len(files) == 20
+    assert len({name.split("-")[1] for name in files}) == len(files)
