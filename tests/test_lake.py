@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dockline import schemas
@@ -137,3 +138,11 @@ def test_every_large_file_has_a_task_of_its_own(spark, scratch_dir):
     files = [os.path.basename(r[0]) for r in written.select("_metadata.file_path").distinct().collect()]
     assert written.count() == 6000 and len(files) == 20
     assert len({name.split("-")[1] for name in files}) == len(files)
+
+
+def test_the_gate_writes_readings_without_sorting_them(spark, odd_tables, scratch_dir, namespace, monkeypatch):
+    # Spark sorts all rows of a write that it has to spread over partition folders.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *args: pytest.fail("readings are sorted"))
+    readings = tables.read_table(spark, odd_tables, "station_readings")
+    accepted, quarantine = lake.gate_readings(spark, readings, namespace, f"{scratch_dir}/graded")
+    assert spark.table(accepted).count() + spark.table(quarantine).count() == readings.count()
