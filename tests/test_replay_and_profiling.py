@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
@@ -36,6 +37,25 @@ def test_one_message_per_poll(spark, odd_tables, scratch_dir):
     assert published.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_readings_are_dealt_out_by_poll_before_they_are_encoded(spark, odd_tables):
+    readings = tables.read_table(spark, odd_tables, "station_readings")
+    plan = snapshots.readings_to_envelopes(readings)._jdf.queryExecution().executedPlan().toString()
+    encoded, dealt = plan.split("Exchange hashpartitioning(timestamp", 1)
+    assert "record#" in encoded and "record#" not in dealt and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 20])
+def test_polls_are_gathered_across_batches(size):
+    keys = [(None, 1), (None, None), (0, None), (0, 0), (0, 0), (0, 0), (0, 0), (0, 0), (0, 1), (5, 1), (5, 1)]
+    rows = pa.table({"timestamp": pa.array([k[0] for k in keys], pa.timestamp("us", "UTC")),
+                     "total_count": pa.array([k[1] for k in keys], pa.int32()), "record": [str(n) for n in range(len(keys))]})
+    batches = [rows.slice(0, 0).to_batches(), rows.to_batches(max_chunksize=size)]
+    got = pa.Table.from_batches(snapshots._gather_polls(batch for part in batches for batch in part))
+    assert got["records"].to_pylist() == [["0"], ["1"], ["2"], ["3", "4", "5", "6", "7"], ["8"], ["9", "10"]]
+    assert got["timestamp"].cast(pa.int64()).to_pylist() == [None, None, 0, 0, 0, 5]
+    assert got["total_count"].to_pylist() == [1, None, None, 0, 1, 1]
+
+
 def test_encoded_nulls_are_written(spark):
     readings = spark.createDataFrame([(None,) * 16 + (None,)], schemas.READING).withColumn(
         "timestamp", F.current_timestamp()
