@@ -227,8 +227,9 @@ def load_new_files(
     """Load those of ``files`` (a column ``lake_file``) that the warehouse does not have yet, each exactly once.
 
     ``lake_rows`` carries each row's ``lake_file``.  New files are entered in the
-    ledger as one load.  The rows of all loads that wait are written to a
-    landing folder in one pass over the lake and then moved into the table.
+    ledger as one load.  The rows of every load that waits are written to a
+    landing folder, in one pass over the lake each, and then moved into the
+    table.  More than one load waits only after a run that failed.
     A run that fails at any point leaves no row behind twice: the next one
     rewrites loads that had not landed and moves the files that are left.
     Up to ``filtered_names`` names also go into the scan's filter, so Parquet
@@ -249,10 +250,12 @@ def load_new_files(
     names = [row.lake_file for row in waiting.select("lake_file").limit(filtered_names + 1).collect()]
     if names:
         lake = lake_rows.where(F.col("lake_file").isin(names)) if len(names) <= filtered_names else lake_rows
-        marked = lake.join(waiting.withColumnRenamed(schemas.INGEST_DATE, "load_date"), "lake_file")
-        rows = marked.select("load", *warehouse.warehouse_columns(marked, F.col("load_date")))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("load", schemas.INGEST_DATE).parquet(landing)
+        for load, day in waiting.select("load", schemas.INGEST_DATE).distinct().collect():
+            # Partition columns that are constants spare the writer sorting all rows by them.
+            loaded = lake.join(waiting.where(F.col("load") == load), "lake_file", "left_semi")
+            rows = loaded.select(F.lit(load).alias("load"), *warehouse.warehouse_columns(loaded, day))
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("load", schemas.INGEST_DATE).parquet(landing)
         waiting.select("load").distinct().coalesce(1).write.insertInto(wh.landed)
     for partition in workspace.landed_partitions(spark, landing):
         column, day = partition.split("=")

@@ -276,6 +276,35 @@ def test_failed_notification_load_repeats_no_row(spark, odd_tables, scratch_dir,
     assert bag(spark.table(broken.readings).collect()) == bag(spark.table(whole.readings).collect())
 
 
+def test_waiting_loads_land_under_their_own_days_without_a_sort(spark, odd_tables, scratch_dir, monkeypatch):
+    lake_rows = spark.read.parquet(odd_tables + "/station_readings.parquet")
+    files = lake_rows.select("lake_file").distinct()
+    first = files.agg(F.min("lake_file").alias("lake_file"))
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
+    parquet, landed = DataFrameWriter.parquet, []
+
+    def lose(writer, target, *args, **kwargs):
+        raise RuntimeError("lost")
+
+    def land(writer, target, *args, **kwargs):
+        landed.append(writer._df)
+        parquet(writer, target, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lose)
+        with pytest.raises(RuntimeError, match="lost"):
+            warehouse.load_new_files(spark, wh, first, lake_rows, DAY1)
+        patch.setattr(DataFrameWriter, "parquet", land)
+        warehouse.load_new_files(spark, wh, files, lake_rows, DAY2)
+    # A sort by constants is no work, so Spark leaves it out of the plan.
+    plans = [rows.sortWithinPartitions("load", "ingest_date")._jdf.queryExecution().optimizedPlan().toString() for rows in landed]
+    assert plans and not [plan for plan in plans if "Sort " in plan]
+    name = first.first().lake_file
+    early = lake_rows.where(F.col("lake_file") == name).count()
+    days = {row.ingest_date: row["count"] for row in spark.table(wh.readings).groupBy("ingest_date").count().collect()}
+    assert days == {DAY1: early, DAY2: lake_rows.count() - early}
+
+
 def test_jobs_run_again_on_their_work_folder(spark, odd_tables, scratch_dir):
     jobs = [warehouse.lake_to_warehouse, warehouse.lake_to_mart, warehouse.station_stats_mart, warehouse.notification_load,
             warehouse.feed_to_mart, warehouse.incremental_station_mart, feed.readings_stream_to_table, replay.readings_to_messages]
