@@ -31,6 +31,9 @@ MAX_FILES_PER_LOAD_BATCH = 1000
 # Up to this many names of new files go into the filter of the lake scan.
 FILTERED_NAMES = 10_000
 
+# Up to this many names are sent to every task, some 30 MB.  A join by shuffling would move all rows of the lake.
+BROADCAST_NAMES = 200_000
+
 
 WAREHOUSE_RUN = "run_date date, new_files bigint, new_readings bigint, warehouse_readings bigint, mart_rows bigint"
 
@@ -223,6 +226,7 @@ def load_new_files(
     lake_rows: DataFrame,
     load_date: dt.date,
     filtered_names: int = FILTERED_NAMES,
+    broadcast_names: int = BROADCAST_NAMES,
 ) -> None:
     """Load those of ``files`` (a column ``lake_file``) that the warehouse does not have yet, each exactly once.
 
@@ -233,7 +237,9 @@ def load_new_files(
     A run that fails at any point leaves no row behind twice: the next one
     rewrites loads that had not landed and moves the files that are left.
     Up to ``filtered_names`` names also go into the scan's filter, so Parquet
-    skips every other row group.
+    skips every other row group.  Up to ``broadcast_names`` are sent to the rows
+    of the lake, which are written where they are read; Spark decides how to
+    join more.
 
     The table belongs to this loader, so ``load_lake`` must not feed it too.
     """
@@ -250,9 +256,11 @@ def load_new_files(
     names = [row.lake_file for row in waiting.select("lake_file").limit(filtered_names + 1).collect()]
     if names:
         lake = lake_rows.where(F.col("lake_file").isin(names)) if len(names) <= filtered_names else lake_rows
+        few = waiting.count() <= broadcast_names
         for load, day in waiting.select("load", schemas.INGEST_DATE).distinct().collect():
             # Partition columns that are constants spare the writer sorting all rows by them.
-            loaded = lake.join(waiting.where(F.col("load") == load), "lake_file", "left_semi")
+            own = waiting.where(F.col("load") == load).select("lake_file")
+            loaded = lake.join(F.broadcast(own) if few else own, "lake_file", "left_semi")
             rows = loaded.select(F.lit(load).alias("load"), *warehouse.warehouse_columns(loaded, day))
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("load", schemas.INGEST_DATE).parquet(landing)

@@ -15,6 +15,7 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockline import schemas, workspace
 from dockline.operators import models, snapshots, warehouse as wh_ops
@@ -305,6 +306,30 @@ def test_waiting_loads_land_under_their_own_days_without_a_sort(spark, odd_table
     assert days == {DAY1: early, DAY2: lake_rows.count() - early}
 
 
+@pytest.mark.parametrize("broadcast_names", [warehouse.BROADCAST_NAMES, 1])
+def test_lake_rows_stay_where_they_are_read_unless_very_many_files_are_new(spark, scratch_dir, monkeypatch, broadcast_names):
+    names = ["a.parquet", "b.parquet", "b.parquet", "c.parquet"]
+    lake_rows = spark.createDataFrame([(None,) * 16 + (dt.datetime(2026, 3, 2), name) for name in names],
+                                      T.StructType([*schemas.READING.fields, T.StructField("lake_file", T.StringType())]))
+    files = spark.createDataFrame([("a.parquet",), ("b.parquet",)], "lake_file string")
+    wh = warehouse.Warehouse.under(spark, scratch_dir)
+    parquet, landed = DataFrameWriter.parquet, []
+
+    def land(writer, target, *args, **kwargs):
+        landed.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, target, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", land)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the names were too large for Spark to send them by itself
+    try:
+        warehouse.load_new_files(spark, wh, files, lake_rows, DAY1, filtered_names=1, broadcast_names=broadcast_names)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ["Exchange hashpartitioning(lake_file" in plan for plan in landed] == [broadcast_names == 1]
+    assert spark.table(wh.readings).count() == 3
+
+
 def test_jobs_run_again_on_their_work_folder(spark, odd_tables, scratch_dir):
     jobs = [warehouse.lake_to_warehouse, warehouse.lake_to_mart, warehouse.station_stats_mart, warehouse.notification_load,
             warehouse.feed_to_mart, warehouse.incremental_station_mart, feed.readings_stream_to_table, replay.readings_to_messages]
