@@ -44,6 +44,22 @@ def test_readings_are_dealt_out_by_poll_before_they_are_encoded(spark, odd_table
     assert "record#" in encoded and "record#" not in dealt and "Aggregate" not in plan
 
 
+def test_small_partitions_of_readings_are_not_merged_before_their_sort(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "READINGS_PER_TASK", 100)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert most > 1
+    readings = spark.range(100 * most).select(*[
+        (F.timestamp_seconds("id") if field.name == "timestamp" else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in schemas.READING.fields])
+    tasks = snapshots.readings_to_envelopes(readings).select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == most
+
+
+def test_replayed_messages_are_parsed_once(spark, odd_tables):
+    plan = replay.replayed_station_stats(spark, odd_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 20])
 def test_polls_are_gathered_across_batches(size):
     keys = [(None, 1), (None, None), (0, None), (0, 0), (0, 0), (0, 0), (0, 0), (0, 0), (0, 1), (5, 1), (5, 1)]
